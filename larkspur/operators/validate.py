@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.coerce import amount_is_non_negative, coerce_fields
 from ..runtime import broadcast_if_small
@@ -45,10 +46,17 @@ def typed_orders(records: DataFrame) -> DataFrame:
 
 
 def split_valid(typed: DataFrame) -> DataFrame:
-    """Add ``valid`` and ``error`` (codes joined by ", ", NULL when valid)."""
+    """Add ``valid``, ``error`` (codes joined by ", ", NULL when valid) and ``record``.
+
+    ``record`` is the JSON text of a rejected record (NULL for valid ones, which are
+    kept typed); the raw variant is dropped.
+    """
     valid = F.size("errors") == 0
-    return typed.withColumn("valid", valid).withColumn(
-        "error", F.when(~valid, F.array_join("errors", ", "))
+    return (
+        typed.withColumn("valid", valid)
+        .withColumn("error", F.when(~valid, F.array_join("errors", ", ")))
+        .withColumn("record", F.when(~valid, F.to_json("rec")))
+        .drop("rec")
     )
 
 
@@ -120,18 +128,16 @@ def reject_review_sample(split: DataFrame, k: int = 20) -> DataFrame:
     """
     buckets = 64
     by_code = split.filter(~F.col("valid")).select(
-        *RECORD_KEY, "rec", F.explode("errors").alias("code")
+        *RECORD_KEY, "record", F.explode("errors").alias("code")
     )
     ranked = by_code.withColumn("_h", F.xxhash64(*RECORD_KEY)).withColumn(
         "_b", F.pmod(F.col("_h"), F.lit(buckets))
     )
-    from pyspark.sql.window import Window
-
     per_bucket = Window.partitionBy("code", "_b").orderBy("_h", *RECORD_KEY)
     survivors = ranked.withColumn("_r", F.row_number().over(per_bucket)).filter(F.col("_r") <= k)
     per_code = Window.partitionBy("code").orderBy("_h", *RECORD_KEY)
     return (
         survivors.withColumn("_r", F.row_number().over(per_code))
         .filter(F.col("_r") <= k)
-        .select("code", *RECORD_KEY, F.to_json("rec").alias("record"))
+        .select("code", *RECORD_KEY, "record")
     )
