@@ -31,3 +31,10 @@ def with_positions(df: DataFrame, key: str, name: str = "rn") -> DataFrame:
         .drop("_part", "_local", "_off")
         .orderBy(key)
     )
+
+
+# Reference SQL (DuckDB) of the stored products in id order with positions, for tests.
+PRODUCTS_SORTED_SQL = """
+SELECT id, title, price, fetched_at, row_number() OVER (ORDER BY id) AS rn
+FROM stored_products ORDER BY id
+"""

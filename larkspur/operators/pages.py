@@ -122,7 +122,7 @@ def walk_days(pages: DataFrame) -> DataFrame:
         walked.join(broadcast_if_small(first_stop), DAY_KEY)
         .groupBy(*DAY_KEY)
         .agg(
-            F.first("term").alias("term"),
+            F.max("term").alias("term"),
             F.count_if(F.col("page") < F.col("term")).alias("before"),
             F.max(F.when(F.col("page") == F.col("term"), F.col("kind"))).alias("term_kind"),
         )
@@ -237,3 +237,37 @@ def conflicting_page_landings(attempts: DataFrame) -> DataFrame:
         )
         .filter(F.col("bodies") >= 2)
     )
+
+
+# Reference SQL (DuckDB) of the page-level reports, for tests.
+ACCEPTED_PAGES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM order_pages)
+SELECT feed_id, day, page,
+  max(fetched_at) FILTER (WHERE http_status = 200) AS fetched_at,
+  CAST(count(*) AS INTEGER) AS attempts,
+  arg_max(body, (fetched_at, body)) FILTER (WHERE http_status = 200) AS body
+FROM a GROUP BY feed_id, day, page
+HAVING count(*) FILTER (WHERE http_status = 200) > 0
+"""
+
+FETCH_RETRY_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM order_pages),
+p AS (
+  SELECT feed_id, day, page, count(*) AS attempts,
+    count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed,
+    count(*) FILTER (WHERE http_status = 200) AS ok
+  FROM a GROUP BY feed_id, day, page
+)
+SELECT feed_id, day, CAST(count(*) AS INTEGER) AS pages, sum(attempts) AS attempts,
+  sum(failed) AS failed, CAST(count(*) FILTER (WHERE failed > 0) AS INTEGER) AS retried_pages,
+  CAST(count(*) FILTER (WHERE ok = 0) AS INTEGER) AS given_up_pages,
+  CAST(max(attempts) AS INTEGER) AS max_attempts
+FROM p GROUP BY feed_id, day
+"""
+
+CONFLICTING_LANDINGS_SQL = """
+SELECT feed_id, day, page, CAST(count(DISTINCT body) AS INTEGER) AS bodies,
+  min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM order_pages WHERE http_status = 200
+GROUP BY feed_id, day, page HAVING count(DISTINCT body) >= 2
+"""

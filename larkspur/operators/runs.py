@@ -36,3 +36,25 @@ def stale_runs(runs: DataFrame, as_of: Column, max_hours: float) -> DataFrame:
             (F.col("_latest") > F.col("started_at")).alias("superseded"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the run log, for tests.
+RUN_SUMMARY_SQL = """
+SELECT feed_id, count(*) AS runs,
+  count(*) FILTER (WHERE outcome = 'success') AS succeeded,
+  count(*) FILTER (WHERE outcome = 'refused') AS refused,
+  count(*) FILTER (WHERE outcome = 'failed') AS failed,
+  count(*) FILTER (WHERE finished_at IS NULL) AS unfinished,
+  count(DISTINCT day) AS days_run,
+  max(day) FILTER (WHERE outcome = 'success') AS last_success_day
+FROM load_runs GROUP BY feed_id
+"""
+
+STALE_RUNS_SQL = """
+SELECT r.run_id, r.feed_id, r.day, r.started_at,
+  EXISTS (SELECT 1 FROM load_runs o WHERE o.feed_id = r.feed_id AND o.day = r.day
+          AND o.started_at > r.started_at) AS superseded
+FROM load_runs r
+WHERE r.finished_at IS NULL
+  AND r.started_at < TIMESTAMPTZ '2026-09-25 00:00:00+00' - INTERVAL 6 HOUR
+"""
