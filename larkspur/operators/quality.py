@@ -60,6 +60,7 @@ def products_audit(products: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) of the two audits, for tests.
 STAGED_ORDERS_AUDIT_SQL = """
+SELECT "check", failures, failures = 0 AS passed FROM (
 SELECT 'order_id_unique' AS "check",
   coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM staged_orders WHERE order_id IS NOT NULL
                                GROUP BY order_id HAVING count(*) > 1)), 0) AS failures
@@ -70,13 +71,16 @@ UNION ALL SELECT 'amount_not_null', count(*) FILTER (WHERE amount IS NULL) FROM
 UNION ALL SELECT 'ordered_at_not_null', count(*) FILTER (WHERE ordered_at IS NULL) FROM staged_orders
 UNION ALL SELECT 'loaded_at_not_null', count(*) FILTER (WHERE loaded_at IS NULL) FROM staged_orders
 UNION ALL SELECT 'amount_non_negative', count(*) FILTER (WHERE amount < 0) FROM staged_orders
+)
 """
 
 PRODUCTS_AUDIT_SQL = """
+SELECT "check", failures, failures = 0 AS passed FROM (
 SELECT 'id_unique' AS "check",
   coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM stored_products WHERE id IS NOT NULL
                                GROUP BY id HAVING count(*) > 1)), 0) AS failures
 UNION ALL SELECT 'id_not_null', count(*) FILTER (WHERE id IS NULL) FROM stored_products
 UNION ALL SELECT 'title_not_null', count(*) FILTER (WHERE title IS NULL) FROM stored_products
 UNION ALL SELECT 'fetched_at_not_null', count(*) FILTER (WHERE fetched_at IS NULL) FROM stored_products
+)
 """
