@@ -76,30 +76,36 @@ def _parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def _is_json_object(body: Column) -> Column:
-    # A valid JSON text whose first non-blank character is '{' is an object.
-    return _parsed_body(body).isNotNull() & body.rlike(r"^\s*\{")
-
-
 def page_data(body: Column) -> Column:
     """The body's ``data`` list as ``array<variant>``; NULL when it is not a list."""
     return F.try_variant_get(_parsed_body(body), "$.data", "array<variant>")
 
 
 def classify_pages(resolved: DataFrame) -> DataFrame:
-    """Add ``kind`` (what the walk does at the page) and ``rows`` (elements in data)."""
-    body = F.col("body")
-    rows = F.size(page_data(body))
-    has_more = truthy(F.try_variant_get(_parsed_body(body), "$.has_more", "variant"))
+    """Add ``kind`` (what the walk does at the page) and ``rows`` (elements in data).
+
+    The body is parsed once into a column first; the rules then read that column, so
+    the parse is not repeated inside each conditional branch.
+    """
+    parsed = resolved.withColumn("_v", _parsed_body(F.col("body")))
+    v = F.col("_v")
+    facts = parsed.select(
+        *resolved.columns,
+        (v.isNotNull() & F.col("body").rlike(r"^\s*\{")).alias("_object"),
+        F.size(F.try_variant_get(v, "$.data", "array<variant>")).alias("_rows"),
+        truthy(F.try_variant_get(v, "$.has_more", "variant")).alias("_more"),
+    )
     kind = (
         F.when(~F.col("has_ok"), F.lit(GAVE_UP))
-        .when(~_is_json_object(body), F.lit(NOT_JSON))
-        .when(F.coalesce(rows, F.lit(-1)) <= 0, F.lit(EMPTY))
-        .when(has_more, F.lit(MORE))
+        .when(~F.col("_object"), F.lit(NOT_JSON))
+        .when(F.coalesce(F.col("_rows"), F.lit(-1)) <= 0, F.lit(EMPTY))
+        .when(F.col("_more"), F.lit(MORE))
         .otherwise(F.lit(END))
     )
-    return resolved.withColumn("kind", kind).withColumn(
-        "rows", F.when(F.col("kind").isin(MORE, END), rows)
+    return facts.select(
+        *resolved.columns,
+        kind.alias("kind"),
+        F.when(kind.isin(MORE, END), F.col("_rows")).alias("rows"),
     )
 
 
@@ -192,10 +198,26 @@ class FeedWalk:
         return self.walk.filter(F.col("status") == COMPLETE).select(*DAY_KEY)
 
 
+def unnest_record_texts(emitted: DataFrame) -> DataFrame:
+    """One row per element of each emitted page's data list, with its JSON text.
+
+    The text is the element as written (key order, ``12.0``), taken from the JSON
+    reader; a string element, which that reader hands back unquoted, is rendered from
+    its parsed value instead.
+    """
+    raw = F.from_json(F.col("body"), "struct<data: array<string>>")["data"]
+    zipped = F.arrays_zip(page_data(F.col("body")).alias("v"), raw.alias("raw"))
+    exploded = emitted.select(*PAGE_KEY, F.posexplode(zipped).alias("pos", "e"))
+    v, text = F.col("e.v"), F.col("e.raw")
+    is_string = F.schema_of_variant(v) == "STRING"
+    record = F.when(is_string | text.isNull(), record_text(v)).otherwise(text)
+    return exploded.select(*RECORD_KEY, record.alias("record"))
+
+
 def page_unnest(attempts: DataFrame) -> DataFrame:
     """Records of complete feed days with their JSON text, in arrival order."""
-    records = FeedWalk(attempts).records
-    return records.select(*RECORD_KEY, record_text(F.col("rec")).alias("record"))
+    fw = FeedWalk(attempts)
+    return unnest_record_texts(emitted_pages(fw.pages, fw.walk))
 
 
 def day_completeness(attempts: DataFrame) -> DataFrame:

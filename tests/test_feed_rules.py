@@ -49,3 +49,16 @@ def test_walk_and_typing_mid(spark, scale):
     from conftest import data_dir
 
     _compare(spark, data_dir(scale))
+
+
+def test_record_text_is_the_sent_value(spark, small_dir):
+    import json
+    from decimal import Decimal
+
+    attempts = brute.load(os.path.join(small_dir, "order_pages.parquet"))
+    expected = {(r["feed_id"], r["day"], r["page"], r["pos"]): r["rec"] for r in brute.records(attempts)}
+    got = {
+        (r.feed_id, r.day, r.page, r.pos): json.loads(r.record, parse_float=Decimal)
+        for r in pages.page_unnest(tables.order_pages(spark, small_dir)).collect()
+    }
+    assert got == expected
