@@ -41,10 +41,14 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write the frame to the shared checkpoint folder and read it back."""
-    shared_dir(spark=df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write the frame to a new table in the shared folder and read it back.
+
+    What follows then depends on files that every executor reaches, not on lineage.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
