@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import new_work_dir, stored
 from .exact_dedup import exact_duplicates
+from .katz import score_texts
 from .licenses import scan_licenses
 from .line_dedup import dedup_lines
 from .mixing import mix_sources
@@ -40,6 +41,11 @@ def fold(folds: int, id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a model of the corpus; a seventh of the documents is held out."""
+    return score_texts(documents(spark, sf_dir), held_out=fold(7) == 2)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences."""
     pieces = token_pieces(documents(spark, sf_dir), vocabulary("word_bpe_49k.json"), end_id=1, length=SEQUENCE_LENGTH)

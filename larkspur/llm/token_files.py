@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode the files: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``, little-endian 32-bit numbers."""
     lengths = np.frombuffer(spark.read.parquet(f"{path}/{CODES}").first()["lengths"], np.uint8)
     blocks = spark.read.parquet(f"{path}/{BLOCKS}")
-    # One row for each part, that is for each task that wrote.
+    # One row for each task that wrote, so it is small enough to broadcast.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
@@ -115,7 +115,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     found = blocks.mapInArrow(unpack, f"doc_id {kind}, start long, part long, ids binary")
-    return found.join(parts, "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
+    return found.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
 
 
 def with_checksums(found: DataFrame) -> DataFrame:
