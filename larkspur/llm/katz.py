@@ -25,8 +25,8 @@ from ..runtime import stored
 from .text import as_bytes, slices
 
 INDEX_BITS = 20
-HOT_WORDS = (1 << INDEX_BITS) - 1
-PAIRS = 2_000_000
+HOT_WORDS = 500_000  # less than the numbers that INDEX_BITS can tell apart
+PAIRS = 1_000_000
 RELIABLE = 5  # counts above this are not discounted
 COUNT_BYTES = 32 << 20
 
@@ -86,8 +86,10 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)  # one row for each different count
     fits = sizes[sizes["count"].cumsum() <= most]
     least = int(fits["n"].min()) if len(fits) else int(sizes["n"].max() + 1) if len(sizes) else 1
-    found = counts.filter(F.col("n") >= least).toPandas().sort_values("key")
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    found = counts.filter(F.col("n") >= least).select("key", "n").toArrow()
+    keys, n = (found.column(name).to_numpy() for name in ("key", "n"))
+    order = np.argsort(keys)
+    return keys[order], n[order]
 
 
 def discounts(types: dict[int, int]) -> np.ndarray:
@@ -111,7 +113,7 @@ class Katz:
         self.words, self.pairs, self.room = words, pairs, total + distinct + 1
         self.single = (counts + 1) / self.room
         after = np.append(counts, texts)  # how often a word, or the start of a text, is followed by something
-        before, word = pairs >> INDEX_BITS, pairs & HOT_WORDS
+        before, word = pairs >> INDEX_BITS, pairs & ((1 << INDEX_BITS) - 1)
         share = discount[np.minimum(pair_counts, len(discount) - 1)] * pair_counts / np.maximum(after[before], 1)
         self.pair = np.log10(share)
         held = np.bincount(before, share, len(after))

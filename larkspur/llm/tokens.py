@@ -2,8 +2,8 @@
 
 Running a tokenizer over every occurrence of a word is what makes encoding slow.  Both kinds
 of vocabulary used here treat the pieces between blanks independently, so each worker encodes
-a piece once and looks it up afterwards.  The lookup table is bounded: when it is full it
-starts afresh, which costs time but never changes an id.
+a piece once and looks it up afterwards.  The lookup table is bounded: when it is full, new
+pieces are forgotten after the texts that need them, which costs time but never changes an id.
 """
 
 from __future__ import annotations
@@ -35,9 +35,6 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.blanks_count = blanks_count
-        self._start_afresh()
-
-    def _start_afresh(self) -> None:
         self.numbers = Numbering()
         self.ids = np.empty(1 << 20, np.uint32)
         self.used = 0
@@ -71,8 +68,8 @@ class PieceEncoder:
         self.sizes[numbers] = sizes
         self.used += len(ids)
 
-    def _learn(self) -> None:
-        """Encode the pieces not seen before; a word and the stops after it count as two pieces."""
+    def _learn(self) -> list[bytes]:
+        """Encode the pieces not seen before, and return them; a word and the stops after it count as two."""
         numbers, fresh, whole, joined = self.numbers, self.numbers.fresh, [], []
         bare = BARE if self.blanks_count else b""
         for piece in fresh:  # grows meanwhile, by words seen only with stops so far
@@ -92,7 +89,8 @@ class PieceEncoder:
             own, *parts = np.array(joined).T
             parts = np.stack(parts, 1)
             self._store(own, self.sizes[parts].sum(1), self._gather(parts.ravel()))
-        fresh.clear()
+        self.numbers.fresh = []
+        return fresh
 
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]
@@ -101,12 +99,15 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """All ids of each text, unsigned 32-bit."""
-        if len(self.numbers) > PIECE_LIMIT:
-            self._start_afresh()
+        used = self.used
         numbers = [self.numbers.of(self._pieces(text)) for text in texts]
-        if self.numbers.fresh:
-            self._learn()
-        return [self._gather(x) for x in numbers]
+        learned = self._learn() if self.numbers.fresh else []
+        found = [self._gather(x) for x in numbers]
+        if len(self.numbers) > PIECE_LIMIT:
+            for piece in learned:  # the latest numbers, which are given out again
+                del self.numbers[piece]
+            self.used = used
+        return found
 
 
 @lru_cache(maxsize=1)
