@@ -30,12 +30,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+    active = SparkSession.getActiveSession()
+    if not (active and active.conf.get("spark.checkpoint.dir", None)):
         # Tests run on one machine, so a scratch folder stands in for the shared one.
-        scratch = tempfile.mkdtemp(prefix="larkspur-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="larkspur-tests-"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
