@@ -30,13 +30,13 @@ from .json_values import INTEGRAL_TYPES
 from .timecols import MICROS_PER_DAY, MICROS_PER_SECOND
 
 # A numeric string: optional sign, digits with an optional fraction, optional exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # yyyy-MM-dd, optionally followed by T/space and hh:mm[:ss[.fraction]] and a zone.
 TIMESTAMP_TEXT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[Tt ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.]([0-9]+))?)?"
-    r"(Z|z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(Z|z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 TIMESTAMP_GROUPS = "$1|$2|$3|$4|$5|$6|$7|$8"
 
@@ -64,7 +64,7 @@ def _raw_facts(v: Column, name: str) -> list[Column]:
         F.try_variant_get(v, "$", "double").alias(f"{name}__d"),
     ]
     if name == "ordered_at":
-        cols.append(F.try_variant_get(v, "$", "decimal(20,6)").alias(f"{name}__e"))
+        cols.append(F.try_variant_get(v, "$", "decimal(38,6)").alias(f"{name}__e"))
     return cols
 
 
@@ -75,8 +75,10 @@ def _numeric_facts(name: str) -> list[Column]:
     is_str = t == "STRING"
     trimmed = F.trim(s)
     numeric_text = is_str & trimmed.rlike(NUMERIC_TEXT)
-    exact = F.when(is_num, F.col(f"{name}__n")).when(
-        numeric_text, trimmed.try_cast("decimal(38,18)")
+    # Digits beyond the 16th decimal leave a trace in the 17th, so they never round to a whole number or cent.
+    sticky = F.regexp_replace(trimmed, r"^([^.]*[.][0-9]{16})[0-9]*[1-9][0-9]*\z", "$11")
+    exact = F.when(numeric_text | t.startswith("DECIMAL"), sticky.try_cast("decimal(38,18)")).when(
+        is_num, F.col(f"{name}__n")
     )
     dbl = F.when(is_num, F.col(f"{name}__d")).when(numeric_text, trimmed.try_cast("double"))
     cols = [

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..runtime import broadcast_if_small
+from ..runtime import stored
 
 
 def with_positions(df: DataFrame, key: str, name: str = "rn") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ascending ``key`` (unique key)."""
-    ranged = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id())
+    # Range boundaries are drawn from a sample, so the ranges are fixed once and then read twice.
+    ranged = stored(df.repartitionByRange(key).withColumn("_part", F.spark_partition_id()), "ranges")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -26,7 +27,7 @@ def with_positions(df: DataFrame, key: str, name: str = "rn") -> DataFrame:
     local = Window.partitionBy("_part").orderBy(key)
     return (
         ranged.withColumn("_local", F.row_number().over(local))
-        .join(broadcast_if_small(offsets), "_part")
+        .join(offsets, "_part")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_off")
         .orderBy(key)

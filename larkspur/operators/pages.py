@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_values import truthy
-from ..runtime import broadcast_if_small, persist
+from ..runtime import persist
 
 PAGE_KEY = ["feed_id", "day", "page"]
 DAY_KEY = ["feed_id", "day"]
@@ -72,8 +72,23 @@ def accepted_pages(resolved: DataFrame) -> DataFrame:
     return resolved.filter("has_ok").select(*PAGE_KEY, "fetched_at", "attempts", "body")
 
 
+# NaN and infinities as bare words, which JSON doesn't have but common writers send.
+BARE_NUMBER = r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])"
+
+
 def _parsed_body(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant, NULL unless the whole text is one JSON value.
+
+    Parsing it as the only element of a list refuses text after the value.  A body that fails
+    is read again with bare ``NaN`` and infinities as strings, so that they spoil their record
+    and not the feed day.  The last of repeated keys counts (see ``FeedWalk``).
+    """
+    def parse(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+    whole = F.coalesce(parse(body), parse(F.regexp_replace(body, BARE_NUMBER, '$1"$2"')))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def page_data(body: Column) -> Column:
@@ -125,7 +140,7 @@ def walk_days(pages: DataFrame) -> DataFrame:
     landed = facts.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).cast("int").alias("pages_landed"))
     # The walk reaches `term` only if every page before it was landed.
     reach = (
-        walked.join(broadcast_if_small(first_stop), DAY_KEY)
+        walked.join(first_stop, DAY_KEY)
         .groupBy(*DAY_KEY)
         .agg(
             F.max("term").alias("term"),
@@ -154,7 +169,7 @@ def emitted_pages(pages: DataFrame, walk: DataFrame) -> DataFrame:
     """The pages of complete feed days that the walk emits records from."""
     complete = walk.filter(F.col("status") == COMPLETE).select(*DAY_KEY, "stop_page")
     return (
-        pages.join(broadcast_if_small(complete), DAY_KEY)
+        pages.join(complete, DAY_KEY)
         .filter(
             (F.col("page") >= 1)
             & (F.col("page") <= F.col("stop_page"))
@@ -190,6 +205,8 @@ class FeedWalk:
     """
 
     def __init__(self, attempts: DataFrame):
+        # Of keys that an object repeats the last counts, as in most JSON readers.
+        attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.pages = persist(classify_pages(resolve_pages(attempts)))
         self.walk = persist(walk_days(self.pages))
         self.records = unnest_records(emitted_pages(self.pages, self.walk))

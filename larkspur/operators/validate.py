@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.coerce import amount_is_non_negative, coerce_fields
-from ..runtime import broadcast_if_small
 from .pages import DAY_KEY, RECORD_KEY
 
 ORDER_FIELDS = ("order_id", "customer_id", "status", "amount", "ordered_at")
@@ -105,7 +104,7 @@ def reject_ratio_gate(counts: DataFrame, reject_all_invalid: bool = False) -> Da
 def passing_valid(split: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Valid records of feed days that pass the gate."""
     passing = verdicts.filter(F.col("verdict") == "pass").select(*DAY_KEY)
-    return split.filter("valid").join(broadcast_if_small(passing), DAY_KEY, "left_semi")
+    return split.filter("valid").join(passing, DAY_KEY, "left_semi")
 
 
 def reject_reason_counts(split: DataFrame) -> DataFrame:

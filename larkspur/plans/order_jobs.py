@@ -10,21 +10,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import timestamp_literal
 from ..operators import batches, feed_reports, order_models, pages, quality, validate
 from ..operators.merge import collapse_duplicate_keys
-from ..runtime import broadcast_if_small, new_work_dir, persist
+from ..runtime import new_work_dir, persist, stored
 from ..sinks.dead_letters import append_dead_letters, read_dead_letters
-from ..sinks.publish import unique_table_name
+from ..sinks.publish import table_exists, unique_table_name
 from ..sources import tables
+from ..streaming.state import read_if_present
 from .order_load import DEFAULT_RUN_TS, OrderLoad, restrict_days
 
 DEFAULT_DAY = "2026-08-14"
-SPAN_FIRST = "2026-07-01"
-SPAN_LAST = "2026-08-31"
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,10 +163,20 @@ def batch_progress(spark: SparkSession, tables_dir: str, size: int = batches.DEF
 # --- the daily job ---------------------------------------------------------------
 
 
-def _run(load: OrderLoad, spark: SparkSession, label: str) -> tuple[DataFrame, str]:
-    root = new_work_dir(spark, label)
-    name = unique_table_name("orders")
-    report = persist(load.run(name, root, root + "/dead_letters"))
+def _stored(spark: SparkSession, tables_dir: str, table: str | None) -> DataFrame:
+    """The lasting order table ``table`` once a load has published it, before that the staged one."""
+    if table and table_exists(spark, table):
+        return spark.table(table)
+    return tables.staged_orders(spark, tables_dir)
+
+
+def _run(
+    load: OrderLoad, spark: SparkSession, label: str, table: str | None = None, root: str | None = None
+) -> tuple[DataFrame, str]:
+    """Run a load onto ``table``, with its versions and dead letters under ``root``; new ones by default."""
+    root = root or new_work_dir(spark, label)
+    name = table or unique_table_name("orders")
+    report = persist(load.run(name, root, f"{root}/dead_letters"))
     report.count()
     return report, name
 
@@ -177,11 +186,17 @@ def daily_order_load(
     tables_dir: str,
     run_ts: str = DEFAULT_RUN_TS,
     days: list[str] | None = None,
+    table: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """Run the daily order job over ``days`` (default: every landed day); return the report."""
+    """Run the daily order job over ``days`` (default: every landed day); return the report.
+
+    With ``table`` and ``root``, the job loads onto that catalog table night after night, and
+    appends dead letters to ``root``/dead_letters.  A run that fails leaves the table as it was.
+    """
     attempts = restrict_days(_attempts(spark, tables_dir), days)
-    load = OrderLoad(attempts, tables.staged_orders(spark, tables_dir), run_ts)
-    report, _ = _run(load, spark, "daily-order-load")
+    load = OrderLoad(attempts, _stored(spark, tables_dir, table), run_ts)
+    report, _ = _run(load, spark, "daily-order-load", table, root)
     return report
 
 
@@ -227,20 +242,22 @@ def order_rerun_idempotency(
 def order_backfill(
     spark: SparkSession,
     tables_dir: str,
-    first: str = SPAN_FIRST,
-    last: str = SPAN_LAST,
+    first: str | None = None,
+    last: str | None = None,
     run_ts: str = DEFAULT_RUN_TS,
 ) -> DataFrame:
-    """Reload days ``first``..``last`` onto the stored table as successive daily runs would.
+    """Reload days ``first``..``last`` (default: all landed days) onto the stored table as successive daily runs would.
 
     Successive runs apply days in day order, and within a run the load order is
     ``(day, feed_id, page, pos)``; so one run over the range, keyed by that order, leaves
     the same table.  Dead letters are appended partitioned by day; the table is
     published once at the end.
     """
-    attempts = _attempts(spark, tables_dir).filter(
-        F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    )
+    attempts = _attempts(spark, tables_dir)
+    if first:
+        attempts = attempts.filter(F.col("day") >= F.lit(first).cast("date"))
+    if last:
+        attempts = attempts.filter(F.col("day") <= F.lit(last).cast("date"))
     load = OrderLoad(attempts, tables.staged_orders(spark, tables_dir), run_ts)
     _, name = _run(load, spark, "order-backfill")
     return spark.table(name)
@@ -264,21 +281,32 @@ def pending_days(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def resume_pending_days(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Find unsettled feed days, load exactly those, and log one run per loaded feed day."""
-    attempts = _attempts(spark, tables_dir)
-    pending = persist(pending_days(attempts, tables.load_runs(spark, tables_dir)))
-    todo = attempts.join(broadcast_if_small(pending.select(*pages.DAY_KEY)), pages.DAY_KEY, "left_semi")
-    load = OrderLoad(todo, tables.staged_orders(spark, tables_dir), run_ts)
-    report, _ = _run(load, spark, "resume")
+def resume_pending_days(
+    spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS, table: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Find unsettled feed days, load exactly those, and log one run per feed day that settled.
+
+    The log lies in ``root``/runs and counts, with the table ``load_runs``, in the next resume.
+    """
+    root = root or new_work_dir(spark, "resume")
+    attempts, runs = _attempts(spark, tables_dir), tables.load_runs(spark, tables_dir)
+    own_runs = read_if_present(spark, f"{root}/runs")
+    if own_runs is not None:
+        runs = runs.unionByName(own_runs)
+    pending = stored(pending_days(attempts, runs), "pending-days")
+    todo = attempts.join(pending.select(*pages.DAY_KEY), pages.DAY_KEY, "left_semi")
+    load = OrderLoad(todo, _stored(spark, tables_dir, table), run_ts)
+    report, _ = _run(load, spark, "resume", table, root)
     ts = timestamp_literal(run_ts)
-    run_log = report.select(
+    settled = report.filter(F.col("outcome") != "failed")
+    run_log = settled.select(
+        (F.unix_micros(ts) + F.row_number().over(Window.orderBy(*pages.DAY_KEY))).alias("run_id"),
         *pages.DAY_KEY,
         ts.alias("started_at"),
         ts.alias("finished_at"),
         F.when(F.col("outcome") == "loaded", F.lit("success")).otherwise(F.col("outcome")).alias("outcome"),
     )
-    run_log.write.mode("append").parquet(new_work_dir(spark, "resume-run-log"))
+    run_log.write.mode("append").parquet(f"{root}/runs")
     return pending
 
 

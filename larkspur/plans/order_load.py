@@ -67,6 +67,11 @@ class OrderLoad:
         self.stored = stored
         self.merged = upsert_orders_detail(stored, self.passing, self.run_ts)
 
+    def release(self) -> None:
+        """Free what the load keeps on executors, once its outputs are written."""
+        for frame in (self.verdicts, self.split, self.feed.walk, self.feed.pages):
+            frame.unpersist()
+
     def order_table(self) -> DataFrame:
         return as_order_table(self.merged)
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and frames kept in it."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small lookup tables (one row per feed day, per fetch, ...) are broadcast only below this.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
@@ -49,15 +44,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
-
-    The frame is persisted first so the count and the later join share one computation.
-    Above the limit the join falls back to a shuffle join chosen by the planner.
-    """
-    kept = persist(df)
-    if kept.limit(limit + 1).count() <= limit:
-        return F.broadcast(kept)
-    return kept

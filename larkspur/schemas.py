@@ -7,8 +7,6 @@ drifting file fails loudly instead of changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -95,17 +93,7 @@ PRODUCT_FEED = StructType(
     ]
 )
 
-# The typed product table: 32-bit key, required title and stamp, nullable price.
-PRODUCTS = StructType(
-    [
-        StructField("id", IntegerType(), nullable=False),
-        StructField("title", StringType(), nullable=False),
-        StructField("price", PRICE),
-        StructField("fetched_at", TimestampType(), nullable=False),
-    ]
-)
-
-# A dead letter: the rejected record's JSON text and its error codes.
+# A rejected record as it was sent, with its error codes.
 DEAD_LETTER = StructType(
     [
         StructField("feed_id", LongType()),
@@ -114,6 +102,3 @@ DEAD_LETTER = StructType(
         StructField("error", StringType()),
     ]
 )
-
-ERRORS = ArrayType(StringType())
-FLAG = BooleanType()
