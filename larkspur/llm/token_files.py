@@ -23,6 +23,7 @@ from .text import as_bytes, slices
 from .tokens import piece_encoder
 
 BLOCKS, CODES = "blocks", "codes"
+BLOCK_BYTES = 1 << 20  # plain token ids in a block
 
 
 def _narrow(vocabulary_size: int) -> str:
@@ -71,8 +72,8 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, part, start = Codec(lengths), TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
-            texts = as_bytes(batch.column("text"))
+        for batch in slices(batches, size=BLOCK_BYTES):
+            texts = as_bytes(batch.column("text"))  # token ids, see encode_documents
             sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // np.dtype(kind).itemsize
             bits, offsets = codec.encode(np.frombuffer(b"".join(texts), kind))
             yield pa.RecordBatch.from_arrays(

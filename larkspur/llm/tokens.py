@@ -8,6 +8,7 @@ pieces are forgotten after the texts that need them, which costs time but never
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 from itertools import chain
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from .text import Numbering
 
-PIECE_LIMIT = 900_000  # pieces that a worker remembers, about 150 MB
+PIECE_LIMIT = 450_000  # pieces that a worker remembers, about 90 MB
 
 # Marks a piece that has no white space before it; never part of UTF-8.
 BARE = b"\xff"
@@ -28,6 +29,11 @@ _RUN = re.compile(r"\s[ \n](?:\s|\Z)")
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?=[ \n]\S)")
 
 
+# The letters that byte-level vocabularies use for bytes: visible ones stand for themselves, the rest follow from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class PieceEncoder:
     """Encodes texts by pieces; ``blanks_count`` says whether white space is part of tokens."""
 
@@ -35,6 +41,9 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.blanks_count = blanks_count
+        # A plain word is one unit for the vocabulary's merges, so it needs no normalising or cutting first.
+        parts = json.loads(vocabulary) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "post_processor": None}
+        self.merges = Tokenizer.from_str(json.dumps(parts))
         self.numbers = Numbering()
         self.ids = np.empty(1 << 20, np.uint32)
         self.used = 0
@@ -80,11 +89,10 @@ class PieceEncoder:
                 whole.append(piece)
         while len(numbers) > len(self.starts):
             self.starts, self.sizes = (np.resize(x, len(x) * 2) for x in (self.starts, self.sizes))
-        for start in range(0, len(whole), 5000):
-            group = whole[start : start + 5000]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([self._string(p) for p in group], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self._store(numbers.of(group), sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        plain = [p for p in whole if p.isalpha()]
+        self._encode(self.merges, plain, [" " + p.decode() for p in plain] if self.blanks_count else [p.decode() for p in plain])
+        others = [p for p in whole if not p.isalpha()]
+        self._encode(self.tokenizer, others, [self._string(p) for p in others])
         if joined:
             own, *parts = np.array(joined).T
             parts = np.stack(parts, 1)
@@ -92,6 +100,15 @@ class PieceEncoder:
         self.numbers.fresh = []
         return fresh
 
+    def _encode(self, tokenizer: Tokenizer, pieces: list[bytes], strings: list[str]) -> None:
+        if tokenizer is self.merges and self.blanks_count:
+            strings = [x.translate(BYTE_LETTERS) for x in strings]
+        for start in range(0, len(pieces), 5000):
+            found = [x.ids for x in tokenizer.encode_batch_fast(strings[start : start + 5000], add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            self._store(self.numbers.of(pieces[start : start + 5000]), sizes, ids)
+
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]
         before = np.cumsum(sizes) - sizes
