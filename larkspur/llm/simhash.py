@@ -29,7 +29,7 @@ from .text import as_bytes, slices
 
 SEED = 42
 CELL_SIZE = 2000  # fingerprints for each value of the leading bits
-PASS_VALUES = 4_000_000  # values compared at once, about 100 MB
+PASS_VALUES = 1_000_000  # values compared at once, about 50 MB
 
 
 def fingerprint(text: bytes, shingle: int) -> int:

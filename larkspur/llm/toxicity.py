@@ -30,7 +30,7 @@ FEATURES = 800
 MIN_TOXIC = 4  # toxic documents that a feature must occur in
 PIECE = 5
 MOST = 3  # more words with one feature count as this many
-WORD_LIMIT = 600_000  # words that a worker remembers
+WORD_LIMIT = 200_000  # words that a worker remembers
 
 STRIPPED = b".,;:!?\"'()[]"
 
