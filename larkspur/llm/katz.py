@@ -5,9 +5,12 @@ has its Good-Turing discounted share of what follows its first word; for any oth
 score falls back to the single word, weighted so that the probabilities after each word add up to one.
 
 Counts live in tables spread over the cluster.  What a task needs at once is bounded: the most
-frequent words (``HOT_WORDS`` at most) and pairs (``PAIRS`` at most) are sent to every task as sorted
-arrays.  Rarer words are counted and scored just as exactly, by a join with the table of all words;
-rarer pairs are counted for the discounts and fall back.  Words are known by 64-bit hashes.
+frequent words (``HOT_WORDS`` at most) and pairs (``HOT_PAIRS`` at most) are sent to every task as
+sorted arrays.  All others are scored just as exactly from the tables: rarer words by a join, rarer
+pairs by sending each part of the pair table the pairs that texts ask it for, packed in blocks.
+
+The model holds pairs that occur twice or more, of words among the ``HOT_WORDS`` most frequent.
+Other pairs count for the discounts and fall back.  Words are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -26,7 +30,10 @@ from .text import as_bytes, slices
 
 INDEX_BITS = 20
 HOT_WORDS = 500_000  # less than the numbers that INDEX_BITS can tell apart
-PAIRS = 1_000_000
+HOT_PAIRS = 1_000_000
+PART_TOKENS = 4_000_000  # tokens of the training texts for each part of the pair table
+PAIR_BYTES = 2 * INDEX_BITS // 8
+PLACE_BITS = 24  # a pair takes 2 * INDEX_BITS, its text's place in a block the rest of 64 bits
 RELIABLE = 5  # counts above this are not discounted
 COUNT_BYTES = 32 << 20
 
@@ -107,34 +114,126 @@ def discounts(types: dict[int, int]) -> np.ndarray:
 
 
 class Katz:
-    """The frequent part of the model, as arrays."""
+    """The words that every task knows, with what a text's score takes from them, as arrays."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, discount: np.ndarray, texts: int, total: int, distinct: int) -> None:
+        self.words, self.discount = words, discount
+        self.single = (counts + 1) / (total + distinct + 1)
+        self.after = np.maximum(np.append(counts, texts), 1)  # how often a word, or the start of a text, is followed by something
+        self.back = np.zeros(len(words) + 2)  # the last one is for rare words before, found at place -1
+        self.pairs, self.gains = np.empty(0, np.int64), np.empty(0)
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, discount: np.ndarray, texts: int, total: int, distinct: int) -> None:
-        self.words, self.pairs, self.room = words, pairs, total + distinct + 1
-        self.single = (counts + 1) / self.room
-        after = np.append(counts, texts)  # how often a word, or the start of a text, is followed by something
+    def _shares(self, pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair the place before, the single word's probability and the pair's discounted share."""
         before, word = pairs >> INDEX_BITS, pairs & ((1 << INDEX_BITS) - 1)
-        share = discount[np.minimum(pair_counts, len(discount) - 1)] * pair_counts / np.maximum(after[before], 1)
-        self.pair = np.log10(share)
-        held = np.bincount(before, share, len(after))
-        singles = np.bincount(before, self.single[word], len(after))
-        # All mass that held pairs leave goes to the other words; a word that no text leaves any for keeps a trace.
-        self.back = np.log10(np.maximum(1 - held, 1e-9) / (1 - singles))
-        self.back = np.append(self.back, 0.0)  # for rare words before, found at place -1
-
-    def score(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Per text: tokens, known tokens, base score and gain of the model over it; and rare words with their text."""
+        return before, self.single[word], self.discount[np.minimum(n, len(self.discount) - 1)] * n / self.after[before]
+
+    def masses(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What these pairs take of the probability after each word, and what their single words would take."""
+        before, single, share = self._shares(pairs, n)
+        return np.stack([np.bincount(before, x, len(self.after)) for x in (share, single)])
+
+    def set_back_off(self, masses: np.ndarray) -> None:
+        """All mass that held pairs leave goes to the other words; where they leave none, a trace does."""
+        self.back[:-1] = np.log10(np.maximum(1 - masses[0], 1e-9) / (1 - masses[1]))
+
+    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How much more a pair's log10 probability is than that of falling back to the single word."""
+        before, single, share = self._shares(pairs, n)
+        return np.log10(share / single) - self.back[before]
+
+    def set_hot_pairs(self, pairs: np.ndarray, n: np.ndarray) -> None:
+        self.pairs, self.gains = pairs, self.gain(pairs, n)
+
+    def score(self, texts: list[bytes]) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
+        """Per text: tokens, known tokens, base score and gain of the model over it; rare words; pairs to look up."""
         tokens, starts = _tokens(texts)
         word, before, pair = _pairs(self.words, tokens, starts)
         at = _lookup(self.pairs, pair)
         base = np.where(word >= 0, np.log10(self.single[word]), 0.0) if len(self.single) else np.zeros(len(tokens))
         gain = self.back[before]
         held = at >= 0
-        gain[held] = self.pair[at[held]] - base[held]
+        gain[held] += self.gains[at[held]]
         sums = [np.add.reduceat(x, starts) for x in ((word >= 0).astype(np.int64), base, gain)]
-        rare = np.flatnonzero(word < 0)
-        ends = np.append(starts[1:], len(tokens))
-        return [ends - starts, *sums, tokens[rare], np.searchsorted(rare, np.append(starts, len(tokens)))]
+        edges = np.append(starts, len(tokens))
+        rare, open_pairs = np.flatnonzero(word < 0), np.flatnonzero(~held & (pair >= 0))
+        rare_words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, edges), pa.int32()), pa.array(tokens[rare]))
+        packed = pair[open_pairs].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+        cuts = (np.searchsorted(open_pairs, edges) * PAIR_BYTES).tolist()
+        return [np.diff(edges), *sums], rare_words, pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+
+def _masses(pair_table: DataFrame, model: Katz) -> np.ndarray:
+    """``Katz.masses`` of the whole table, summed over the cluster; one row for each frequent word comes back."""
+    shared = pair_table.sparkSession.sparkContext.broadcast(model)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sum(shared.value.masses(*(batch.column(name).to_numpy() for name in ("key", "n"))) for batch in batches)
+        if np.ndim(found):
+            place = np.flatnonzero(found[0])
+            yield pa.RecordBatch.from_arrays([pa.array(place), *map(pa.array, found[:, place])], ["place", "held", "single"])
+
+    sums = pair_table.select("key", "n").mapInArrow(work, "place long, held double, single double")
+    sums = sums.groupBy("place").agg(F.sum("held").alias("held"), F.sum("single").alias("single")).toArrow()
+    found = np.zeros((2, len(model.after)))
+    found[:, sums.column("place").to_numpy()] = [sums.column(name).to_numpy() for name in ("held", "single")]
+    return found
+
+
+def _part(pairs: np.ndarray | Column, parts: int) -> np.ndarray | Column:
+    """The part of the pair table that has a pair; the words after one word are spread over all parts."""
+    size = 1 << INDEX_BITS
+    before = F.shiftright(pairs, INDEX_BITS) if isinstance(pairs, Column) else pairs >> INDEX_BITS
+    return (pairs % size + before * 1_000_003) % parts
+
+
+def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, model: Broadcast[Katz], parts: int) -> DataFrame:
+    """``row`` and ``pair_gain`` for the texts whose pairs in ``open`` are partly in the table.
+
+    A block of texts sends each part of the table one row with all its pairs there, and gets one back.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "open"):
+            rows, texts = batch.column("row").to_numpy(), batch.column("open").to_pylist()
+            breaks = np.flatnonzero(np.diff(rows) != 1) + 1  # a block has consecutive rows
+            for start, end in zip([0, *breaks], [*breaks, len(rows)]):
+                packed = np.frombuffer(b"".join(texts[start:end]), np.uint8).reshape(-1, PAIR_BYTES)
+                pairs = np.pad(packed, ((0, 0), (0, 8 - PAIR_BYTES))).view("<i8").ravel()
+                if not len(pairs):
+                    continue
+                place = np.repeat(np.arange(end - start), [len(x) // PAIR_BYTES for x in texts[start:end]])
+                part = _part(pairs, parts)
+                order = np.argsort(part, kind="stable")
+                part, wanted = part[order], (pairs << PLACE_BITS | place)[order]
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+                blocks = [wanted[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array([rows[start]] * len(blocks)), pa.array(blocks)], ["part", "block", "wanted"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        keys, n = (held.column(name).to_numpy() for name in ("key", "n"))
+        order = np.argsort(keys)
+        keys, gains = keys[order], model.value.gain(keys[order], n[order])
+        blocks, places, found = [], [], []
+        for block, wanted in zip(asked.column("block").to_pylist(), asked.column("wanted").to_pylist()):
+            wanted = np.frombuffer(wanted, np.uint64)
+            at = _lookup(keys, (wanted >> np.uint64(PLACE_BITS)).view(np.int64))
+            hit = at >= 0
+            if hit.any():
+                blocks.append(block)
+                places.append((wanted[hit] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint32).tobytes())
+                found.append(gains[at[hit]].tobytes())
+        return pa.table([pa.array(blocks, pa.int64()), pa.array(places, pa.binary()), pa.array(found, pa.binary())], ["block", "places", "gains"])
+
+    def add(answers: pa.Table) -> pa.Table:
+        places = np.frombuffer(b"".join(answers.column("places").to_pylist()), np.uint32)
+        gains = np.bincount(places, np.frombuffer(b"".join(answers.column("gains").to_pylist())))
+        return pa.table({"row": np.arange(len(gains)) + answers.column("block")[0].as_py(), "pair_gain": gains})
+
+    asked = scored.select("row", "open").mapInArrow(ask, "part long, block long, wanted binary")
+    held = pair_table.withColumn("part", _part(F.col("key"), parts))
+    answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "block long, places binary, gains binary")
+    return answers.groupBy("block").applyInArrow(add, "row long, pair_gain double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,24 +255,28 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     all_pairs = _counts(training, words).observe(once, F.count(F.when(F.col("n") == 1, 1)).alias("n"))
     pair_table = stored(all_pairs.filter("n > 1"), "word-pairs")
     types = {r["n"]: r["count"] for r in pair_table.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()} | {1: once.get["n"]}
-    pairs, pair_counts = _most_frequent(pair_table.filter("key >= 0"), PAIRS)
-    model = docs.sparkSession.sparkContext.broadcast(Katz(words, word_counts, pairs, pair_counts, discounts(types), texts or 0, total, distinct))
+    pair_table = pair_table.filter("key >= 0")
+    model = Katz(words, word_counts, discounts(types), texts or 0, total, distinct)
+    model.set_back_off(_masses(pair_table, model))
+    model.set_hot_pairs(*_most_frequent(pair_table, HOT_PAIRS))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            *sums, rare, offsets = model.value.score(as_bytes(batch.column("text")))
-            rare = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rare))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *map(pa.array, sums), rare], names)
+            sums, *rest = shared.value.score(as_bytes(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *map(pa.array, sums), *rest], names)
 
-    names = ["id", "held_out", "n_tokens", "n_known", "base", "gain", "rare"]
+    names = ["id", "held_out", "n_tokens", "n_known", "base", "gain", "rare", "open"]
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, gain double, rare array<long>")
+    scored = rows.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, gain double, rare array<long>, open binary")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    pairs = _rare_pair_gains(scored, pair_table, shared, parts=total // PART_TOKENS + 1)
     single = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
     rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(single).alias("rare_base"))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    gain = F.col("gain") + F.coalesce("pair_gain", F.lit(0.0))
+    return scored.join(rare, "row", "left").join(pairs, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"),
     )

@@ -202,14 +202,26 @@ def test_language_model(docs, monkeypatch):
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["score"] <= 0
 
 
+def test_rare_pairs_score_like_frequent_ones(docs, monkeypatch):
+    """The result doesn't depend on which pairs every task knows and which are looked up in the table."""
+    expected = by_id(score_texts(docs, F.col("doc_id") % 4 == 2))
+    assert any(abs(r["score"] - r["base_score"]) > 0.1 for r in expected.values())
+    monkeypatch.setattr(katz, "HOT_PAIRS", 3)
+    monkeypatch.setattr(katz, "PART_TOKENS", 1000)
+    found = by_id(score_texts(docs.repartition(5), F.col("doc_id") % 4 == 2))
+    assert {i: r["score"] for i, r in found.items()} == pytest.approx({i: r["score"] for i, r in expected.items()}, abs=1e-6)
+
+
 def test_back_off_adds_up_to_one():
     keys = np.sort(np.fromiter(map(xxh64_intdigest, [b"a", b"b", b"c"]), np.uint64).view(np.int64))
     keys = np.sort(np.append(keys, katz.END))
     counts, discount = np.array([5, 4, 3, 2]), discounts({1: 6, 2: 3, 3: 2})
     pairs, pair_counts = np.array([0 << 20 | 1, 0 << 20 | 2, 4 << 20 | 0]), np.array([2, 2, 2])
-    model = katz.Katz(keys, counts, pairs, pair_counts, discount, 2, int(counts.sum()), 4)
+    model = katz.Katz(keys, counts, discount, 2, int(counts.sum()), 4)
+    model.set_back_off(model.masses(pairs, pair_counts))
+    scores = model.gain(pairs, pair_counts) + model.back[pairs >> 20] + np.log10(model.single[pairs & 0xFFFFF])
     for before in range(5):
-        held = {int(p & 0xFFFFF): 10 ** s for p, s in zip(pairs, model.pair) if p >> 20 == before}
+        held = {int(p & 0xFFFFF): 10 ** s for p, s in zip(pairs, scores) if p >> 20 == before}
         rest = 1 - sum(model.single[w] for w in held)  # unknown words included
         assert sum(held.values()) + 10 ** model.back[before] * rest == pytest.approx(1, abs=1e-6)
 
