@@ -248,9 +248,14 @@ def page_row_counts(attempts: DataFrame) -> DataFrame:
     return emitted_pages(fw.pages, fw.walk).select(*PAGE_KEY, F.col("rows").cast("int"))
 
 
+def _digested(attempts: DataFrame) -> DataFrame:
+    """Attempts with a digest for a body, for reports that only compare bodies: less is shuffled."""
+    return attempts.withColumn("body", F.sha2("body", 256))
+
+
 def fetch_retry_summary(attempts: DataFrame) -> DataFrame:
     """Per feed day: pages, attempts, failures, retried and given-up pages."""
-    per_page = resolve_pages(attempts)
+    per_page = resolve_pages(_digested(attempts))
     return per_page.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("pages"),
         F.sum("attempts").cast("long").alias("attempts"),
@@ -263,7 +268,7 @@ def fetch_retry_summary(attempts: DataFrame) -> DataFrame:
 
 def conflicting_page_landings(attempts: DataFrame) -> DataFrame:
     """Pages whose successful attempts carry two or more different bodies."""
-    ok = attempts.filter(_ok(F.col("http_status"))).repartition(*PAGE_KEY)
+    ok = _digested(attempts.filter(_ok(F.col("http_status")))).repartition(*PAGE_KEY)
     per_body = ok.groupBy(*PAGE_KEY, "body").agg(
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at")
     )
