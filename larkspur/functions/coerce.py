@@ -207,3 +207,11 @@ def amount_is_non_negative(df: DataFrame, amount: Column) -> DataFrame:
     staged = staged.select("*", *_numeric_facts("amount"))
     out = staged.select("*", F.when(_finite("amount"), ~_negative("amount")).alias("non_negative"))
     return out.drop(*[c for c in out.columns if c.startswith("amount__")])
+
+
+def with_whole_number(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the whole number that a variant holds, read like an order id, else NULL."""
+    staged = df.select("*", *_raw_facts(value, name))
+    staged = staged.select("*", *_numeric_facts(name))
+    out = staged.select("*", _bigint(name)[0].alias(name))
+    return out.drop(*[c for c in out.columns if c.startswith(f"{name}__")])

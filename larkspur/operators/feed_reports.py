@@ -205,3 +205,21 @@ def customer_change_conflicts(passing: DataFrame, kept: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def feed_volume_check(received: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Compare each complete feed day's records with the same weekday of the four weeks before.
+
+    ``received`` has ``feed_id``, ``day`` and ``received``.  ``usual`` is the median of those of
+    the four days that are complete, NULL below three; only more than ``factor`` is flagged.
+    """
+    weeks = F.explode(F.array(*[F.date_add("day", 7 * week) for week in (1, 2, 3, 4)]))
+    past = received.select("feed_id", weeks.alias("day"), "received").groupBy("feed_id", "day")
+    usual = past.agg(F.when(F.count(F.lit(1)) >= 3, F.median("received")).alias("usual"))
+    verdict = (
+        F.when(F.col("usual").isNull(), "unknown")
+        .when(F.col("received") * F.lit(factor) < F.col("usual"), "low")
+        .when(F.col("received") > F.col("usual") * F.lit(factor), "high")
+        .otherwise("normal")
+    )
+    return received.join(usual, ["feed_id", "day"], "left").select("feed_id", "day", "received", "usual", verdict.alias("verdict"))

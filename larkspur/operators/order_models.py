@@ -1,4 +1,4 @@
-"""Models over the loaded order table: daily facts, customer summaries, top spenders."""
+"""Models over the loaded order table: daily facts, customer summaries, top spenders, cohorts."""
 
 from __future__ import annotations
 
@@ -42,3 +42,27 @@ def top_customers_by_spend(summary: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "customer_id", "total_amount", "orders"
     )
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and later month: returning customers, their orders and revenue.
+
+    Orders are first added up by customer and month, so a customer with a large share of all
+    orders is a few rows by the time customers are looked at one by one.
+    """
+    monthly = orders.groupBy("customer_id", F.trunc(utc_date(F.col("ordered_at")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
+    )
+    monthly = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months_since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cohorts = monthly.groupBy("cohort_month", months_since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+    # Everyone in a cohort ordered in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "revenue",
+    )

@@ -242,6 +242,12 @@ def day_completeness(attempts: DataFrame) -> DataFrame:
     return FeedWalk(attempts).walk
 
 
+def received_counts(feed: FeedWalk) -> DataFrame:
+    """``received``, the number of records, of every complete feed day."""
+    counts = emitted_pages(feed.pages, feed.walk).groupBy(*DAY_KEY).agg(F.sum("rows").alias("n"))
+    return feed.complete_days().join(counts, DAY_KEY, "left").select(*DAY_KEY, F.coalesce("n", F.lit(0)).cast("long").alias("received"))
+
+
 def page_row_counts(attempts: DataFrame) -> DataFrame:
     """The number of records in each page the walk emits from, on complete days."""
     fw = FeedWalk(attempts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.timecols import timestamp_literal
-from ..operators import cdc, runs
+from ..operators import cdc, runs, status_flow
 from ..runtime import new_work_dir
 from ..sinks.publish import publish_table, unique_table_name
 from ..sources import tables
@@ -44,6 +44,10 @@ def cdc_order_apply(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_
     return publish_table(applied, unique_table_name("orders_cdc"), root, ORDER_KEY, ORDER_KEY)
 
 
+def order_status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_flow.order_status_flow(tables.order_changes(spark, tables_dir))
+
+
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_summary(tables.load_runs(spark, tables_dir))
 

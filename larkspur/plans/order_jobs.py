@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.strict_json import strict_json
 from ..functions.timecols import timestamp_literal
-from ..operators import batches, feed_reports, order_models, pages, quality, validate
+from ..operators import batches, feed_reports, followup, item_lines, order_models, pages, quality, validate
 from ..operators.merge import collapse_duplicate_keys
 from ..runtime import new_work_dir, persist, stored
 from ..sinks.dead_letters import append_dead_letters, read_dead_letters
@@ -54,6 +55,11 @@ def orders_api_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.accepted_pages(pages.resolve_pages(_attempts(spark, tables_dir)))
 
 
+def page_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted page as strict JSON, NULL when it isn't one JSON value."""
+    return orders_api_scan(spark, tables_dir).select(*pages.PAGE_KEY, strict_json("body").alias("body"))
+
+
 def page_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of complete feed days in arrival order, as JSON text."""
     return pages.page_unnest(_attempts(spark, tables_dir))
@@ -362,6 +368,24 @@ def customer_change_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_reports.customer_change_conflicts(load.passing, kept)
 
 
+def feed_volume_check(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
+    """Feed days with far fewer or more records than usual; counts pages, so no record is typed."""
+    return feed_reports.feed_volume_check(pages.received_counts(pages.FeedWalk(_attempts(spark, tables_dir))), factor)
+
+
+def dead_letter_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    load = _load(spark, tables_dir)
+    return followup.dead_letter_followup(load.split, load.passing, load.stored)
+
+
+def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = pages.FeedWalk(_attempts(spark, tables_dir))
+    records = feed.records.withColumn("items", item_lines.sent_items(F.col("rec")))
+    split = persist(validate.split_valid(validate.typed_orders(records)))
+    verdicts = validate.reject_ratio_gate(validate.validation_counts(split, feed.complete_days()))
+    return item_lines.order_item_lines(validate.passing_valid(split, verdicts))
+
+
 # --- models over the loaded table ---------------------------------------------------
 
 
@@ -382,6 +406,10 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return order_models.top_customers_by_spend(summary, k)
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_models.customer_cohort_retention(_loaded_orders(spark, tables_dir))
+
+
 def staged_orders_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.staged_orders_audit(tables.staged_orders(spark, tables_dir))
 

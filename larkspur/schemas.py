@@ -93,6 +93,18 @@ PRODUCT_FEED = StructType(
     ]
 )
 
+# The event stream; ``ts`` is UTC.
+EVENTS = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("value", DoubleType()),
+        StructField("props", StringType()),
+    ]
+)
+
 # A rejected record as it was sent, with its error codes.
 DEAD_LETTER = StructType(
     [
