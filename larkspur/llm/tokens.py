@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -23,9 +24,11 @@ PIECE_LIMIT = 450_000  # pieces that a worker remembers, about 90 MB
 # Marks a piece that has no white space before it; never part of UTF-8.
 BARE = b"\xff"
 LINE = b"\xfe"
-STOPS = b".,;:!?"
+STOPS = b'.,;:!?*#&%$@+-=_~^|/<>()[]{}"`'  # at the end of a word, a token apart
 # Three white-space characters around a blank or line end, or two at the end: cutting there changes ids.
 _RUN = re.compile(r"\s[ \n](?:\s|\Z)")
+# A word of Latin letters that normalising keeps as they are, but for their case.
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?=[ \n]\S)")
 
 
@@ -41,9 +44,12 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.blanks_count = blanks_count
-        # A plain word is one unit for the vocabulary's merges, so it needs no normalising or cutting first.
-        parts = json.loads(vocabulary) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "post_processor": None}
+        # A plain word is one unit for the vocabulary's merges, so it needs no normalising or cutting first;
+        # many go in at a time, with a full stop after each.
+        cut = {"type": "Split", "pattern": {"String": "."}, "behavior": "Isolated", "invert": False}
+        parts = json.loads(vocabulary) | {"normalizer": None, "pre_tokenizer": cut, "added_tokens": [], "post_processor": None}
         self.merges = Tokenizer.from_str(json.dumps(parts))
+        (self.stop,) = self.merges.encode(".", add_special_tokens=False).ids
         self.numbers = Numbering()
         self.ids = np.empty(1 << 20, np.uint32)
         self.used = 0
@@ -79,20 +85,26 @@ class PieceEncoder:
 
     def _learn(self) -> list[bytes]:
         """Encode the pieces not seen before, and return them; a word and the stops after it count as two."""
-        numbers, fresh, whole, joined = self.numbers, self.numbers.fresh, [], []
+        numbers, fresh, joined, plain, accented, others = self.numbers, self.numbers.fresh, [], [], [], []
         bare = BARE if self.blanks_count else b""
         for piece in fresh:  # grows meanwhile, by words seen only with stops so far
+            if piece.isalpha():
+                plain.append(piece)
+                continue
             word = piece.rstrip(STOPS)
-            if word and len(word) < len(piece) and word[-1] < 0xFE and word.strip(BARE + LINE).decode()[-1:].isalpha():
+            if word and len(word) < len(piece) and word[-1] < 0xFE and (word[-1:].isalpha() or word.strip(BARE + LINE).decode()[-1].isalpha()):
                 joined.append((numbers[piece], numbers[word], numbers[bare + piece[len(word) :]]))
             else:
-                whole.append(piece)
+                (accented if _WORD.fullmatch(self._string(piece)) else others).append(piece)
         while len(numbers) > len(self.starts):
             self.starts, self.sizes = (np.resize(x, len(x) * 2) for x in (self.starts, self.sizes))
-        plain = [p for p in whole if p.isalpha()]
-        self._encode(self.merges, plain, [" " + p.decode() for p in plain] if self.blanks_count else [p.decode() for p in plain])
-        others = [p for p in whole if not p.isalpha()]
-        self._encode(self.tokenizer, others, [self._string(p) for p in others])
+        gap = chr(BYTE_LETTERS[ord(" ")]) if self.blanks_count else ""
+        self._encode_words(plain, lambda some: gap + b".".join(some).decode().replace(".", "." + gap) + ".")
+        self._encode_words(accented, self._letters)
+        for start in range(0, len(others), 5000):
+            some = others[start : start + 5000]
+            ids, sizes = self._ids(self.tokenizer, [self._string(x) for x in some])
+            self._store(numbers.of(some), sizes, ids)
         if joined:
             own, *parts = np.array(joined).T
             parts = np.stack(parts, 1)
@@ -100,14 +112,23 @@ class PieceEncoder:
         self.numbers.fresh = []
         return fresh
 
-    def _encode(self, tokenizer: Tokenizer, pieces: list[bytes], strings: list[str]) -> None:
-        if tokenizer is self.merges and self.blanks_count:
-            strings = [x.translate(BYTE_LETTERS) for x in strings]
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _letters(self, pieces: list[bytes]) -> str:
+        line = ".".join(map(self._string, pieces)) + "."
+        return (line if self.blanks_count else line.lower()).encode().decode("latin-1").translate(BYTE_LETTERS)
+
+    def _encode_words(self, pieces: list[bytes], line: Callable[[list[bytes]], str]) -> None:
+        """Encode plain words; ``line`` writes some of them in the vocabulary's letters, each with its full stop."""
         for start in range(0, len(pieces), 5000):
-            found = [x.ids for x in tokenizer.encode_batch_fast(strings[start : start + 5000], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-            self._store(self.numbers.of(pieces[start : start + 5000]), sizes, ids)
+            some = pieces[start : start + 5000]
+            ids, _ = self._ids(self.merges, [line(some[at : at + 50]) for at in range(0, len(some), 50)])
+            stops = np.flatnonzero(ids == self.stop)
+            self._store(self.numbers.of(some), np.diff(stops, prepend=-1) - 1, np.delete(ids, stops))
 
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]
