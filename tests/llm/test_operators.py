@@ -324,3 +324,12 @@ def test_pipeline(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 4096
     assert os.environ["TOKENIZER_DIR"]
+
+
+@pytest.mark.parametrize("name,blanks", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_accents_and_symbols_keep_their_tokens(name, blanks):
+    text = "İstanbul ŉa Ǆ ǆX.-- don't' O'Neil's* ſt ß ẞ a_b_ 'S' foo''s ½ª º__ x\u0301 \n\nÉcole\nÀ bas.- <|endoftext|> Дом. дом* 中文。 Wh%%% un,&&& été"
+    plain, encoder = Tokenizer.from_str(jobs.vocabulary(name)), tokens.PieceEncoder(jobs.vocabulary(name), blanks)
+    plain.encode_special_tokens = True
+    for some in (text, text[::-1], text):
+        assert encoder.encode([some.encode()])[0].tolist() == plain.encode(some, add_special_tokens=False).ids
