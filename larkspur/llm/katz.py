@@ -4,13 +4,14 @@ Every pair of neighbouring words in the training texts is counted.  A pair that
 has its Good-Turing discounted share of what follows its first word; for any other pair the
 score falls back to the single word, weighted so that the probabilities after each word add up to one.
 
-Counts live in tables spread over the cluster.  What a task needs at once is bounded: the most
-frequent words (``HOT_WORDS`` at most) and pairs (``HOT_PAIRS`` at most) are sent to every task as
-sorted arrays.  All others are scored just as exactly from the tables: rarer words by a join, rarer
-pairs by sending each part of the pair table the pairs that texts ask it for, packed in blocks.
-
-The model holds pairs that occur twice or more, of words among the ``HOT_WORDS`` most frequent.
-Other pairs count for the discounts and fall back.  Words are known by 64-bit hashes.
+All words and pairs are known by 64-bit hashes and live in tables spread over the cluster.  A
+text's score is a sum over its words and pairs: what each of them adds is worked out once, in
+its table.  The most frequent words (``HOT_WORDS`` at most) and pairs (``HOT_PAIRS`` at most)
+are sent to every task as sorted arrays, which saves time and changes no score.  Rarer words are
+looked up by a join, rarer pairs by sending each part of the pair table the pairs that
+texts ask it for, packed in blocks.
+
+The model holds pairs that occur twice or more.  Other pairs count for the discounts and fall back.
 """
 
 from __future__ import annotations
@@ -20,24 +21,22 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ..runtime import stored
 from .text import as_bytes, slices
 
-INDEX_BITS = 20
-HOT_WORDS = 500_000  # less than the numbers that INDEX_BITS can tell apart
+HOT_WORDS = 500_000
 HOT_PAIRS = 1_000_000
 PART_TOKENS = 4_000_000  # tokens of the training texts for each part of the pair table
-PAIR_BYTES = 2 * INDEX_BITS // 8
-PLACE_BITS = 24  # a pair takes 2 * INDEX_BITS, its text's place in a block the rest of 64 bits
+TURN = 21  # bits that a hash is turned by before the next one is added
 RELIABLE = 5  # counts above this are not discounted
 COUNT_BYTES = 32 << 20
+TRACE = 1e-9  # the least probability that is left to what the model doesn't hold
 
-# No word holds white space, so these hashes stand for the end of a text and for no word at all.
+# No word holds white space, so this hash stands for the end of a text, and for what is before its first word.
 END = np.uint64(xxh64_intdigest(b"\n")).astype(np.int64)
 
 
@@ -62,41 +61,52 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _pairs(keys: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its place among the frequent words, that of the word before, and a number for both.
+def _joint(before: np.ndarray | Column, after: np.ndarray | Column) -> np.ndarray | Column:
+    """The hash of a pair, from those of its two sides."""
+    if isinstance(before, Column):
+        return F.shiftleft(before, TURN).bitwiseOR(F.shiftrightunsigned(before, 64 - TURN)).bitwiseXOR(after)
+    bits = before.view(np.uint64)
+    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64) ^ after
 
-    The place ``len(keys)`` stands for the start of a text.  Pairs with a rarer word get a negative hash.
-    """
-    word = _lookup(keys, tokens)
-    before = np.concatenate(([0], word[:-1]))
-    before[starts] = len(keys)
-    pair = before << INDEX_BITS | word
-    rare = (word < 0) | (before < 0)
-    hashes = (np.concatenate(([END], tokens[:-1])) * np.int64(-7046029254386353131)) ^ tokens
-    return word, before, np.where(rare, hashes | np.iinfo(np.int64).min, pair)
+
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """What stands before each token; every text follows an ``END``."""
+    return np.concatenate(([END], tokens[:-1]))
 
 
-def _counts(docs: DataFrame, keys: np.ndarray | None) -> DataFrame:
-    """Occurrences ``n`` of each word (without ``keys``) or pair of words in ``docs``."""
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each word ``key`` in ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=COUNT_BYTES):
-            tokens, starts = _tokens(as_bytes(batch.column("text")))
-            key, n = np.unique(tokens if keys is None else _pairs(keys, tokens, starts)[2], return_counts=True)
+            key, n = np.unique(_tokens(as_bytes(batch.column("text")))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in ascending order and counts of at most ``most`` rows, cut at a count so that ties stay together."""
-    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)  # one row for each different count
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each word ``after`` another one, ``before``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=COUNT_BYTES):
+            after = _tokens(as_bytes(batch.column("text")))[0]
+            before = _before(after)
+            _, at, n = np.unique(_joint(before, after), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[at]), pa.array(after[at]), pa.array(n)], ["before", "after", "n"])
+
+    found = docs.select("text").mapInArrow(count, "before long, after long, n long")
+    return found.groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
+def _most_frequent(table: DataFrame, most: int, *columns: str) -> list[np.ndarray]:
+    """Keys in ascending order and ``columns`` of at most ``most`` rows, cut at a count so that ties stay together."""
+    sizes = table.groupBy("n").count().toPandas().sort_values("n", ascending=False)  # one row for each different count
     fits = sizes[sizes["count"].cumsum() <= most]
     least = int(fits["n"].min()) if len(fits) else int(sizes["n"].max() + 1) if len(sizes) else 1
-    found = counts.filter(F.col("n") >= least).select("key", "n").toArrow()
-    keys, n = (found.column(name).to_numpy() for name in ("key", "n"))
-    order = np.argsort(keys)
-    return keys[order], n[order]
+    found = table.filter(F.col("n") >= least).select("key", *columns).toArrow()
+    order = np.argsort(found.column("key").to_numpy())
+    return [column.to_numpy()[order] for column in found.columns]
 
 
 def discounts(types: dict[int, int]) -> np.ndarray:
@@ -113,81 +123,55 @@ def discounts(types: dict[int, int]) -> np.ndarray:
     return found
 
 
-class Katz:
-    """The words that every task knows, with what a text's score takes from them, as arrays."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, discount: np.ndarray, texts: int, total: int, distinct: int) -> None:
-        self.words, self.discount = words, discount
-        self.single = (counts + 1) / (total + distinct + 1)
-        self.after = np.maximum(np.append(counts, texts), 1)  # how often a word, or the start of a text, is followed by something
-        self.back = np.zeros(len(words) + 2)  # the last one is for rare words before, found at place -1
-        self.pairs, self.gains = np.empty(0, np.int64), np.empty(0)
-
-    def _shares(self, pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each pair the place before, the single word's probability and the pair's discounted share."""
-        before, word = pairs >> INDEX_BITS, pairs & ((1 << INDEX_BITS) - 1)
-        return before, self.single[word], self.discount[np.minimum(n, len(self.discount) - 1)] * n / self.after[before]
+def back_off(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the model holds of ``counts``, and the weight of falling back, from the probabilities ``p`` in ``lower``.
 
-    def masses(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What these pairs take of the probability after each word, and what their single words would take."""
-        before, single, share = self._shares(pairs, n)
-        return np.stack([np.bincount(before, x, len(self.after)) for x in (share, single)])
+    The first table has for each pair its ``key``, ``n``, probability ``p`` and ``gain``: how much more its
+    log10 is than that of falling back.  The second has ``back`` for each ``key`` that something follows: all
+    probability that held pairs leave goes to the others; where they leave none, a trace does.
+    """
+    types = {r["n"]: r["count"] for r in counts.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
+    shares = F.array(*map(F.lit, discounts(types).tolist()))
+    share = F.element_at(shares, F.least("n", F.lit(RELIABLE + 1)).cast("int") + 1) * F.col("n")
+    pairs = counts.join(lower.select(F.col("key").alias("after"), F.col("p").alias("low")), "after").withColumn("share", share)
+    held = F.col("n") > 1
+    sums = pairs.groupBy("before").agg(
+        F.sum("n").alias("total"), F.sum(F.when(held, F.col("share")).otherwise(0.0)).alias("taken"), F.sum(F.when(held, F.col("low")).otherwise(0.0)).alias("lows")
+    )
+    left = F.greatest(1 - F.col("taken") / F.col("total"), F.lit(TRACE)) / F.greatest(1 - F.col("lows"), F.lit(TRACE))
+    sums = stored(sums.select("before", "total", F.log10(left).alias("back")), "back-off")
+    p = F.col("share") / F.col("total")
+    found = pairs.filter(held).join(sums, "before").select(
+        _joint(F.col("before"), F.col("after")).alias("key"), "n", p.alias("p"), (F.log10(p / F.col("low")) - F.col("back")).alias("gain")
+    )
+    return stored(found, "held"), sums.select(F.col("before").alias("key"), "back")
 
-    def set_back_off(self, masses: np.ndarray) -> None:
-        """All mass that held pairs leave goes to the other words; where they leave none, a trace does."""
-        self.back[:-1] = np.log10(np.maximum(1 - masses[0], 1e-9) / (1 - masses[1]))
 
-    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How much more a pair's log10 probability is than that of falling back to the single word."""
-        before, single, share = self._shares(pairs, n)
-        return np.log10(share / single) - self.back[before]
+class Frequent:
+    """What frequent words and pairs add to a text's score, as arrays that every task knows."""
 
-    def set_hot_pairs(self, pairs: np.ndarray, n: np.ndarray) -> None:
-        self.pairs, self.gains = pairs, self.gain(pairs, n)
+    def __init__(self, words: list[np.ndarray], pairs: list[np.ndarray]) -> None:
+        self.words, self.single, self.back = words
+        self.pairs, self.gains = pairs
 
     def score(self, texts: list[bytes]) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
         """Per text: tokens, known tokens, base score and gain of the model over it; rare words; pairs to look up."""
         tokens, starts = _tokens(texts)
-        word, before, pair = _pairs(self.words, tokens, starts)
-        at = _lookup(self.pairs, pair)
-        base = np.where(word >= 0, np.log10(self.single[word]), 0.0) if len(self.single) else np.zeros(len(tokens))
-        gain = self.back[before]
-        held = at >= 0
+        pair = _joint(_before(tokens), tokens)
+        word, at = _lookup(self.words, tokens), _lookup(self.pairs, pair)
+        known, held = word >= 0, at >= 0
+        base, gain = np.zeros((2, len(tokens)))
+        base[known], gain[known] = self.single[word[known]], self.back[word[known]]
         gain[held] += self.gains[at[held]]
-        sums = [np.add.reduceat(x, starts) for x in ((word >= 0).astype(np.int64), base, gain)]
+        sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), base, gain)]
         edges = np.append(starts, len(tokens))
-        rare, open_pairs = np.flatnonzero(word < 0), np.flatnonzero(~held & (pair >= 0))
+        rare, rest = np.flatnonzero(~known), np.flatnonzero(~held)
         rare_words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, edges), pa.int32()), pa.array(tokens[rare]))
-        packed = pair[open_pairs].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
-        cuts = (np.searchsorted(open_pairs, edges) * PAIR_BYTES).tolist()
+        packed, cuts = pair[rest].tobytes(), (np.searchsorted(rest, edges) * 8).tolist()
         return [np.diff(edges), *sums], rare_words, pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
 
 
-def _masses(pair_table: DataFrame, model: Katz) -> np.ndarray:
-    """``Katz.masses`` of the whole table, summed over the cluster; one row for each frequent word comes back."""
-    shared = pair_table.sparkSession.sparkContext.broadcast(model)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sum(shared.value.masses(*(batch.column(name).to_numpy() for name in ("key", "n"))) for batch in batches)
-        if np.ndim(found):
-            place = np.flatnonzero(found[0])
-            yield pa.RecordBatch.from_arrays([pa.array(place), *map(pa.array, found[:, place])], ["place", "held", "single"])
-
-    sums = pair_table.select("key", "n").mapInArrow(work, "place long, held double, single double")
-    sums = sums.groupBy("place").agg(F.sum("held").alias("held"), F.sum("single").alias("single")).toArrow()
-    found = np.zeros((2, len(model.after)))
-    found[:, sums.column("place").to_numpy()] = [sums.column(name).to_numpy() for name in ("held", "single")]
-    return found
-
-
-def _part(pairs: np.ndarray | Column, parts: int) -> np.ndarray | Column:
-    """The part of the pair table that has a pair; the words after one word are spread over all parts."""
-    size = 1 << INDEX_BITS
-    before = F.shiftright(pairs, INDEX_BITS) if isinstance(pairs, Column) else pairs >> INDEX_BITS
-    return (pairs % size + before * 1_000_003) % parts
-
-
-def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, model: Broadcast[Katz], parts: int) -> DataFrame:
+def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, parts: int) -> DataFrame:
     """``row`` and ``pair_gain`` for the texts whose pairs in ``open`` are partly in the table.
 
     A block of texts sends each part of the table one row with all its pairs there, and gets one back.
@@ -198,31 +182,31 @@ def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, model: Broadcast[
             rows, texts = batch.column("row").to_numpy(), batch.column("open").to_pylist()
             breaks = np.flatnonzero(np.diff(rows) != 1) + 1  # a block has consecutive rows
             for start, end in zip([0, *breaks], [*breaks, len(rows)]):
-                packed = np.frombuffer(b"".join(texts[start:end]), np.uint8).reshape(-1, PAIR_BYTES)
-                pairs = np.pad(packed, ((0, 0), (0, 8 - PAIR_BYTES))).view("<i8").ravel()
+                pairs = np.frombuffer(b"".join(texts[start:end]), np.int64)
                 if not len(pairs):
                     continue
-                place = np.repeat(np.arange(end - start), [len(x) // PAIR_BYTES for x in texts[start:end]])
-                part = _part(pairs, parts)
+                place = np.repeat(np.arange(end - start, dtype=np.uint32), [len(x) // 8 for x in texts[start:end]])
+                part = pairs % parts
                 order = np.argsort(part, kind="stable")
-                part, wanted = part[order], (pairs << PLACE_BITS | place)[order]
+                part, pairs, place = part[order], pairs[order], place[order]
                 cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-                blocks = [wanted[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array([rows[start]] * len(blocks)), pa.array(blocks)], ["part", "block", "wanted"])
+                wanted, places = ([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (pairs, place))
+                columns = [pa.array(part[cuts[:-1]]), pa.array([rows[start]] * len(wanted)), pa.array(wanted), pa.array(places)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "wanted", "places"])
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        keys, n = (held.column(name).to_numpy() for name in ("key", "n"))
+        keys, gains = (held.column(name).to_numpy() for name in ("key", "gain"))
         order = np.argsort(keys)
-        keys, gains = keys[order], model.value.gain(keys[order], n[order])
+        keys, gains = keys[order], gains[order]
         blocks, places, found = [], [], []
-        for block, wanted in zip(asked.column("block").to_pylist(), asked.column("wanted").to_pylist()):
-            wanted = np.frombuffer(wanted, np.uint64)
-            at = _lookup(keys, (wanted >> np.uint64(PLACE_BITS)).view(np.int64))
+        for block, wanted, place in zip(*(asked.column(name).to_pylist() for name in ("block", "wanted", "places"))):
+            at = _lookup(keys, np.frombuffer(wanted, np.int64))
             hit = at >= 0
             if hit.any():
+                place, start = np.unique(np.frombuffer(place, np.uint32)[hit], return_index=True)
                 blocks.append(block)
-                places.append((wanted[hit] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint32).tobytes())
-                found.append(gains[at[hit]].tobytes())
+                places.append(place.tobytes())
+                found.append(np.add.reduceat(gains[at[hit]], start).tobytes())
         return pa.table([pa.array(blocks, pa.int64()), pa.array(places, pa.binary()), pa.array(found, pa.binary())], ["block", "places", "gains"])
 
     def add(answers: pa.Table) -> pa.Table:
@@ -230,8 +214,8 @@ def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, model: Broadcast[
         gains = np.bincount(places, np.frombuffer(b"".join(answers.column("gains").to_pylist())))
         return pa.table({"row": np.arange(len(gains)) + answers.column("block")[0].as_py(), "pair_gain": gains})
 
-    asked = scored.select("row", "open").mapInArrow(ask, "part long, block long, wanted binary")
-    held = pair_table.withColumn("part", _part(F.col("key"), parts))
+    asked = scored.select("row", "open").mapInArrow(ask, "part long, block long, wanted binary, places binary")
+    held = pair_table.select("key", "gain", F.pmod("key", F.lit(parts)).cast("long").alias("part"))
     answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "block long, places binary, gains binary")
     return answers.groupBy("block").applyInArrow(add, "row long, pair_gain double")
 
@@ -246,20 +230,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.filter("not held_out")
-    counts = stored(_counts(training, None), "words")
-    total, distinct, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.max(F.when(F.col("key") == int(END), F.col("n")))).first()
-    words, word_counts = _most_frequent(counts, HOT_WORDS)
-
-    # Pairs that occur once count for the discounts only, and aren't stored.
-    once = Observation("pairs")
-    all_pairs = _counts(training, words).observe(once, F.count(F.when(F.col("n") == 1, 1)).alias("n"))
-    pair_table = stored(all_pairs.filter("n > 1"), "word-pairs")
-    types = {r["n"]: r["count"] for r in pair_table.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()} | {1: once.get["n"]}
-    pair_table = pair_table.filter("key >= 0")
-    model = Katz(words, word_counts, discounts(types), texts or 0, total, distinct)
-    model.set_back_off(_masses(pair_table, model))
-    model.set_hot_pairs(*_most_frequent(pair_table, HOT_PAIRS))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    counts = stored(_word_counts(training), "words")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    chance = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
+    pair_table, back = back_off(stored(_pair_counts(training), "word-pairs"), counts.select("key", chance.alias("p")))
+    words = counts.join(back, "key", "left").select("key", "n", F.log10(chance).alias("single"), F.coalesce("back", F.lit(0.0)).alias("back"))
+    words = stored(words, "word-scores")
+    frequent = Frequent(_most_frequent(words, HOT_WORDS, "single", "back"), _most_frequent(pair_table, HOT_PAIRS, "gain"))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -270,12 +248,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     kind = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, gain double, rare array<long>, open binary")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    pairs = _rare_pair_gains(scored, pair_table, shared, parts=total // PART_TOKENS + 1)
-    single = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(single).alias("rare_base"))
+    pairs = _rare_pair_gains(scored, pair_table, parts=total // PART_TOKENS + 1)
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
+    single = F.coalesce("single", F.log10(F.lit(1 / (total + distinct + 1))))
+    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(single).alias("rare_base"), F.sum("back").alias("rare_gain"))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    gain = F.col("gain") + F.coalesce("pair_gain", F.lit(0.0))
+    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) + F.coalesce("pair_gain", F.lit(0.0))
     return scored.join(rare, "row", "left").join(pairs, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"),

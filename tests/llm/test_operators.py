@@ -21,7 +21,7 @@ from larkspur.llm.boosting import fit_trees
 from larkspur.llm.components import components
 from larkspur.llm.exact_dedup import exact_duplicates
 from larkspur.llm.huffman import Codec, code_lengths
-from larkspur.llm.katz import discounts, score_texts
+from larkspur.llm.katz import back_off, score_texts
 from larkspur.llm.licenses import scan_licenses
 from larkspur.llm.line_dedup import dedup_lines
 from larkspur.llm.mixing import fit_lengths, mix_sources, subset_sum
@@ -202,28 +202,29 @@ def test_language_model(docs, monkeypatch):
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["score"] <= 0
 
 
-def test_rare_pairs_score_like_frequent_ones(docs, monkeypatch):
-    """The result doesn't depend on which pairs every task knows and which are looked up in the table."""
+def test_rare_words_and_pairs_score_like_frequent_ones(docs, monkeypatch):
+    """The result doesn't depend on which words and pairs every task knows and which are looked up in the tables."""
     expected = by_id(score_texts(docs, F.col("doc_id") % 4 == 2))
     assert any(abs(r["score"] - r["base_score"]) > 0.1 for r in expected.values())
+    monkeypatch.setattr(katz, "HOT_WORDS", 3)
     monkeypatch.setattr(katz, "HOT_PAIRS", 3)
     monkeypatch.setattr(katz, "PART_TOKENS", 1000)
     found = by_id(score_texts(docs.repartition(5), F.col("doc_id") % 4 == 2))
     assert {i: r["score"] for i, r in found.items()} == pytest.approx({i: r["score"] for i, r in expected.items()}, abs=1e-6)
 
 
-def test_back_off_adds_up_to_one():
-    keys = np.sort(np.fromiter(map(xxh64_intdigest, [b"a", b"b", b"c"]), np.uint64).view(np.int64))
-    keys = np.sort(np.append(keys, katz.END))
-    counts, discount = np.array([5, 4, 3, 2]), discounts({1: 6, 2: 3, 3: 2})
-    pairs, pair_counts = np.array([0 << 20 | 1, 0 << 20 | 2, 4 << 20 | 0]), np.array([2, 2, 2])
-    model = katz.Katz(keys, counts, discount, 2, int(counts.sum()), 4)
-    model.set_back_off(model.masses(pairs, pair_counts))
-    scores = model.gain(pairs, pair_counts) + model.back[pairs >> 20] + np.log10(model.single[pairs & 0xFFFFF])
-    for before in range(5):
-        held = {int(p & 0xFFFFF): 10 ** s for p, s in zip(pairs, scores) if p >> 20 == before}
-        rest = 1 - sum(model.single[w] for w in held)  # unknown words included
-        assert sum(held.values()) + 10 ** model.back[before] * rest == pytest.approx(1, abs=1e-6)
+def test_back_off_adds_up_to_one(spark):
+    single = {1: 0.3, 2: 0.25, 3: 0.2, 4: 0.15}  # unknown words have the rest
+    rows = [(1, 2, 2), (1, 3, 2), (4, 1, 2), (3, 2, 3), (3, 4, 1), (2, 2, 1)]
+    lower = spark.createDataFrame(list(single.items()), "key long, p double")
+    held, back = back_off(spark.createDataFrame(rows, "before long, after long, n long"), lower)
+    held, back = {r["key"]: r for r in held.collect()}, dict(map(tuple, back.collect()))
+    for before in single:
+        pairs = {w: held[k] for w in single if (k := before << katz.TURN ^ w) in held}
+        for w, r in pairs.items():
+            assert math.log10(single[w]) + back[before] + r["gain"] == pytest.approx(math.log10(r["p"]))
+        rest = 1 - sum(single[w] for w in pairs)
+        assert sum(r["p"] for r in pairs.values()) + 10 ** back[before] * rest == pytest.approx(1, abs=1e-6)
 
 
 def test_license_notices(docs):
