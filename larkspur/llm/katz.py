@@ -10,8 +10,6 @@ its table.  The most frequent words (``HOT_WORDS`` at most) and pairs (``HOT_PAI
 are sent to every task as sorted arrays, which saves time and changes no score.  Rarer words are
 looked up by a join, rarer pairs by sending each part of the pair table the pairs that
 texts ask it for, packed in blocks.
-
-The model holds pairs that occur twice or more.  Other pairs count for the discounts and fall back.
 """
 
 from __future__ import annotations
@@ -124,7 +122,7 @@ def discounts(types: dict[int, int]) -> np.ndarray:
 
 
 def back_off(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the model holds of ``counts``, and the weight of falling back, from the probabilities ``p`` in ``lower``.
+    """The probabilities of the pairs in ``counts``, and the weight of falling back to those in ``lower``, its ``p``.
 
     The first table has for each pair its ``key``, ``n``, probability ``p`` and ``gain``: how much more its
     log10 is than that of falling back.  The second has ``back`` for each ``key`` that something follows: all
@@ -134,14 +132,11 @@ def back_off(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]
     shares = F.array(*map(F.lit, discounts(types).tolist()))
     share = F.element_at(shares, F.least("n", F.lit(RELIABLE + 1)).cast("int") + 1) * F.col("n")
     pairs = counts.join(lower.select(F.col("key").alias("after"), F.col("p").alias("low")), "after").withColumn("share", share)
-    held = F.col("n") > 1
-    sums = pairs.groupBy("before").agg(
-        F.sum("n").alias("total"), F.sum(F.when(held, F.col("share")).otherwise(0.0)).alias("taken"), F.sum(F.when(held, F.col("low")).otherwise(0.0)).alias("lows")
-    )
+    sums = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum("share").alias("taken"), F.sum("low").alias("lows"))
     left = F.greatest(1 - F.col("taken") / F.col("total"), F.lit(TRACE)) / F.greatest(1 - F.col("lows"), F.lit(TRACE))
     sums = stored(sums.select("before", "total", F.log10(left).alias("back")), "back-off")
     p = F.col("share") / F.col("total")
-    found = pairs.filter(held).join(sums, "before").select(
+    found = pairs.join(sums, "before").select(
         _joint(F.col("before"), F.col("after")).alias("key"), "n", p.alias("p"), (F.log10(p / F.col("low")) - F.col("back")).alias("gain")
     )
     return stored(found, "held"), sums.select(F.col("before").alias("key"), "back")

@@ -227,6 +227,12 @@ def test_back_off_adds_up_to_one(spark):
         assert sum(r["p"] for r in pairs.values()) + 10 ** back[before] * rest == pytest.approx(1, abs=1e-6)
 
 
+def test_pairs_seen_once_count(spark):
+    texts = ["a b c d e", "e d a", "b d", "b c d e", "b e d c"]  # the last two have the same words, but only one has known pairs
+    found = by_id(score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") >= 3))
+    assert found[3]["base_score"] == pytest.approx(found[4]["base_score"]) and found[3]["score"] > found[4]["score"] + 0.5
+
+
 def test_license_notices(docs):
     found = by_id(scan_licenses(docs))
     assert found[16][2:7] == (1, 3, 3, "mit", "mit") and found[16]["score"] == 1
