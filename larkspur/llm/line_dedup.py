@@ -1,34 +1,47 @@
-"""Removal of passages that repeat across documents, found by windows of three lines.
+"""Removal of passages that repeat across documents, found by windows of three lines or sentences.
 
-Every three consecutive lines are hashed; a window found more than once in the corpus stays at
-its first place, by document id and position, and its lines are removed at all later ones.
-Windows overlap, so a repeated passage of any length from three lines is removed whole.
+Many texts hold whole paragraphs in one line, so lines are also cut at sentence ends.  Every
+three consecutive pieces are hashed; a window found more than once in the corpus stays at
+its first place, by document id and position, and its pieces are removed at all later ones.
+Windows overlap, so a repeated passage of any length from three pieces is removed whole.
 Only hashes and positions are shuffled, besides one join that brings documents their cuts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINES = 3
+PIECES = 3
+
+# A sentence ends at a mark after two characters or more, so initials and "U.S." don't end one.
+# Every piece but those after a full-width mark starts with the line break or blank that parts it from the one before.
+# Looking for the break or blank first spares most places the other conditions.
+CUT = r"""(?=[ \t\n])(?:(?=\n)|(?<=[.!?])(?<=[^\s.]{2}.)|(?<=["'”’)\]])(?<=[^\s.]{2}[.!?].))|(?<=[。！？])(?=[^\n」』”’）])"""
+
+
+def _pieces(text: Column) -> Column:
+    """The lines of a text, cut at sentence ends; together they are the text after a line break."""
+    return F.split(F.concat(F.lit("\n"), text), CUT, -1)
 
 
 def _windows(docs: DataFrame) -> DataFrame:
     """``id``, ``pos`` and a 96-bit hash of every window that isn't blank."""
-    lines = docs.select("id", F.transform(F.split("text", "\n", -1), F.trim).alias("lines")).filter(F.size("lines") >= LINES)
-    starts = F.sequence(F.lit(1), F.size("lines") - LINES + 1)
-    window = F.transform(starts, lambda at: F.struct(at.alias("pos"), F.slice("lines", at, LINES).alias("text")))
-    found = lines.select("id", F.explode(window).alias("w")).filter(F.array_join("w.text", "") != "")
+    pieces = F.transform(_pieces(F.col("text")), lambda piece: F.trim(piece, F.lit(" \t\n")))
+    pieces = docs.select("id", pieces.alias("pieces")).filter(F.size("pieces") >= PIECES)
+    starts = F.sequence(F.lit(1), F.size("pieces") - PIECES + 1)
+    window = F.transform(starts, lambda at: F.struct(at.alias("pos"), F.slice("pieces", at, PIECES).alias("text")))
+    found = pieces.select("id", F.explode(window).alias("w")).filter(F.array_join("w.text", "") != "")
     return found.select("id", "w.pos", F.xxhash64("w.text").alias("h1"), F.hash("w.text").alias("h2"))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id, the text without repeated passages, ``n_lines`` and ``n_removed``.
 
-    Lines are compared without blanks around them, and windows of blank lines only don't count.
-    A text of fewer than three lines stays as it is, and so does null.  Where copies of a window
-    overlap within a document, the lines of the first one stay.  Ids tell documents apart:
+    Both numbers count pieces: lines, cut at sentence ends.  Pieces are compared without blanks
+    around them, and windows of blank ones only don't count.  A text of fewer than three pieces
+    stays as it is, and so does null.  Where copies of a window overlap within a document, the
+    pieces of the first one stay.  Ids tell documents apart:
     rows that repeat an id are cut alike.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -37,20 +50,19 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     repeated = windows.groupBy("h1", "h2").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n")
     later = windows.join(repeated, ["h1", "h2"]).filter(~F.struct("id", "pos").eqNullSafe(F.col("first")))
     # A later copy that overlaps the first one begins after it.
-    own = F.when(F.col("id").eqNullSafe(F.col("first.id")), F.col("first.pos") + LINES).otherwise(0)
-    cuts = later.select("id", F.greatest("pos", own).alias("start"), (F.col("pos") + LINES).alias("end"))
+    own = F.when(F.col("id").eqNullSafe(F.col("first.id")), F.col("first.pos") + PIECES).otherwise(0)
+    cuts = later.select("id", F.greatest("pos", own).alias("start"), (F.col("pos") + PIECES).alias("end"))
     cuts = cuts.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
-    # Kept lines lie between the end of one cut and the start of the next; overlapping cuts leave nothing between.
-    lines = F.split("text", "\n", -1)
+    # Kept pieces lie between the end of one cut and the start of the next; overlapping cuts leave nothing between.
     ends = F.concat(F.array(F.lit(1)), F.col("cuts.end"))
-    starts = F.concat(F.col("cuts.start"), F.array(F.size(lines) + 1))
-    between = F.zip_with(ends, starts, lambda end, start: F.slice(lines, end, F.greatest(F.lit(0), start - end)))
+    starts = F.concat(F.col("cuts.start"), F.array(F.size("pieces") + 1))
+    between = F.zip_with(ends, starts, lambda end, start: F.slice("pieces", end, F.greatest(F.lit(0), start - end)))
     joined = rows.join(cuts.withColumnRenamed("id", "cut_id"), F.col("id").eqNullSafe(F.col("cut_id")), "left")
-    kept = joined.withColumn("left", F.when(F.col("cuts").isNotNull(), F.flatten(between)))
+    kept = joined.withColumn("pieces", _pieces(F.col("text"))).withColumn("left", F.when(F.col("cuts").isNotNull(), F.flatten(between)))
     return kept.select(
         F.col("id").alias(id_col),
-        F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias(text_col),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).alias("n_removed"),
+        F.when(F.col("left").isNull(), F.col("text")).otherwise(F.regexp_replace(F.array_join("left", ""), r"\A[ \t\n]", "")).alias(text_col),
+        F.coalesce(F.size("pieces"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("pieces") - F.size("left"), F.lit(0)).alias("n_removed"),
     )
