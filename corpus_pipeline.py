@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, sf_dir) and returns a table, which
 is stored before the next one reads it; all but the last return the columns of ``documents``.
-Rows without a ``doc_id`` can't be named in a decision about documents, so the two
-deduplication stages leave them in.
+Stages that choose among documents store a number with each row first and decide by it, so
+rows that repeat a ``doc_id`` or have none are kept, dropped and repeated each for itself.
 """
 
 from __future__ import annotations
@@ -20,9 +20,22 @@ from larkspur.llm.toxicity import drop_toxic, fit_toxicity
 from larkspur.runtime import stored
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't in the one column of ``dropped``."""
-    return docs.join(dropped.toDF("doc_id"), "doc_id", "left_anti")
+ROW, KEY = "stage_row", "stage_key"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number for each row."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def keyed(rows: DataFrame) -> DataFrame:
+    """Numbered rows with a key of their own, in the order of ``doc_id``; rows without one come last."""
+    return rows.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered ``rows`` whose key isn't in ``dropped``, as they were before they got a number."""
+    return rows.join(dropped.select(f"{KEY}.{ROW}"), ROW, "left_anti").drop(ROW)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,22 +45,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text; of rows that repeat both id and text, one stays."""
-    dropped = exact_duplicates(docs).filter("not kept").select("doc_id")
-    return without(docs, dropped).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each text."""
+    rows = numbered(docs)
+    return without(rows, exact_duplicates(keyed(rows), id_col=KEY).filter("not kept"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs, shingle=4, max_distance=4).filter("doc_id != component_id").select("doc_id")
-    return without(docs, dropped)
+    rows = numbered(docs)
+    groups = near_duplicates(keyed(rows), shingle=4, max_distance=4, id_col=KEY)
+    return without(rows, groups.filter(f"{KEY}.{ROW} != component_id.{ROW}"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", F.col("copies").alias("mix_copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "mix_id"), F.col("doc_id").eqNullSafe(F.col("mix_id")))
-    return taken.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*(docs[c] for c in docs.columns))
+    rows = numbered(docs)
+    draw = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col(ROW)))  # the hash passes over what is null
+    copies = mix_sources(rows.withColumn(KEY, draw), id_col=ROW, draw_col=KEY).filter("copies > 0").select(ROW, F.col("copies").alias("mix_copies"))
+    taken = rows.join(copies, ROW)
+    return taken.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,17 +95,19 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    draw_col: str | None = None,
 ) -> DataFrame:
     """One row per document: the id, ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` words.
 
     A null text has no words; a null source is a source of its own.  Documents without words
     are taken as often as every document of their source.  The same rows give the same mix;
-    of rows that repeat an id, each is taken or left for itself.
+    of rows that repeat an id, each is taken or left for itself.  ``draw_col``, the id unless given,
+    is what the seeded hash is taken of.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long")
-    rows = docs.select(F.col(id_col).alias("id"), key.alias("source_key"), size.alias("size"))
-    rows = stored(rows.withColumn("draw", F.xxhash64(F.lit(seed), "id")), "mix-sizes")
+    draw = F.xxhash64(F.lit(seed), F.col(draw_col or id_col))
+    rows = stored(docs.select(F.col(id_col).alias("id"), key.alias("source_key"), size.alias("size"), draw.alias("draw")), "mix-sizes")
     rows = rows.withColumn("part", F.pmod("draw", F.lit(HASH_PARTS)).cast("int"))
 
     group = ["source_key", "size"]
