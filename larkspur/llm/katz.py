@@ -1,15 +1,16 @@
-"""Language-model scores of texts under a Katz back-off model of word pairs.
-
-Every pair of neighbouring words in the training texts is counted.  A pair that the model holds
-has its Good-Turing discounted share of what follows its first word; for any other pair the
-score falls back to the single word, weighted so that the probabilities after each word add up to one.
-
-All words and pairs are known by 64-bit hashes and live in tables spread over the cluster.  A
-text's score is a sum over its words and pairs: what each of them adds is worked out once, in
-its table.  The most frequent words (``HOT_WORDS`` at most) and pairs (``HOT_PAIRS`` at most)
-are sent to every task as sorted arrays, which saves time and changes no score.  Rarer words are
-looked up by a join, rarer pairs by sending each part of the pair table the pairs that
-texts ask it for, packed in blocks.
+"""Language-model scores of texts under a Katz back-off model of three words.
+
+Every pair and every three neighbouring words in the training texts are counted.  Three words that
+the texts hold have their Good-Turing discounted share of what follows the first two; for any
+others the score falls back to the last two words, and from those in the same way to the single
+word, weighted so that the probabilities after the same words add up to one.
+
+All words and sequences of words are known by 64-bit hashes and live in tables spread over the
+cluster.  A text's score is a sum over its words and sequences: what each of them adds is worked
+out once, in its table.  The most frequent words (``HOT_WORDS`` at most) and sequences
+(``HOT_PAIRS`` at most) are sent to every task as sorted arrays, which saves time and changes no
+score.  Rarer words are looked up by a join, rarer sequences by sending each part of their
+table those that texts ask it for, packed in blocks.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from .text import as_bytes, slices
 
 HOT_WORDS = 500_000
 HOT_PAIRS = 1_000_000
-PART_TOKENS = 4_000_000  # tokens of the training texts for each part of the pair table
-TURN = 21  # bits that a hash is turned by before the next one is added
+PART_TOKENS = 4_000_000  # tokens of the training texts for each part of the table of sequences
+TURN = {2: 21, 3: 42}  # bits that a hash is turned by before the next one is added, for each length of a sequence
 RELIABLE = 5  # counts above this are not discounted
 COUNT_BYTES = 32 << 20
 TRACE = 1e-9  # the least probability that is left to what the model doesn't hold
@@ -59,17 +60,18 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _joint(before: np.ndarray | Column, after: np.ndarray | Column) -> np.ndarray | Column:
-    """The hash of a pair, from those of its two sides."""
+def _joint(before: np.ndarray | Column, after: np.ndarray | Column, length: int) -> np.ndarray | Column:
+    """The hash of a sequence, from those of its parts without the last and without the first word."""
+    turn = TURN[length]
     if isinstance(before, Column):
-        return F.shiftleft(before, TURN).bitwiseOR(F.shiftrightunsigned(before, 64 - TURN)).bitwiseXOR(after)
+        return F.shiftleft(before, turn).bitwiseOR(F.shiftrightunsigned(before, 64 - turn)).bitwiseXOR(after)
     bits = before.view(np.uint64)
-    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64) ^ after
+    return (bits << np.uint64(turn) | bits >> np.uint64(64 - turn)).view(np.int64) ^ after
 
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    """What stands before each token; every text follows an ``END``."""
-    return np.concatenate(([END], tokens[:-1]))
+def _before(hashes: np.ndarray) -> np.ndarray:
+    """The hash before each one; every text follows an ``END``."""
+    return np.concatenate(([END], hashes[:-1]))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -83,14 +85,20 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of each word ``after`` another one, ``before``."""
+def _sequence_counts(docs: DataFrame, length: int) -> DataFrame:
+    """Occurrences ``n`` of sequences of two or three words, known by their parts ``before`` and ``after``.
+
+    The start of a text counts as a word, so three words end at a text's second token at the earliest.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=COUNT_BYTES):
-            after = _tokens(as_bytes(batch.column("text")))[0]
+            after, starts = _tokens(as_bytes(batch.column("text")))
             before = _before(after)
-            _, at, n = np.unique(_joint(before, after), return_index=True, return_counts=True)
+            if length == 3:
+                after = _joint(before, after, 2)
+                before, after = (np.delete(x, starts) for x in (_before(after), after))
+            _, at, n = np.unique(_joint(before, after, length), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(before[at]), pa.array(after[at]), pa.array(n)], ["before", "after", "n"])
 
     found = docs.select("text").mapInArrow(count, "before long, after long, n long")
@@ -108,7 +116,7 @@ def _most_frequent(table: DataFrame, most: int, *columns: str) -> list[np.ndarra
 
 
 def discounts(types: dict[int, int]) -> np.ndarray:
-    """Good-Turing discounts for counts 0 to ``RELIABLE`` + 1, from how many pairs occur how often.
+    """Good-Turing discounts for counts 0 to ``RELIABLE`` + 1, from how many sequences occur how often.
 
     Where the counts are too few for the estimate, it is held between one half and one.
     """
@@ -121,55 +129,59 @@ def discounts(types: dict[int, int]) -> np.ndarray:
     return found
 
 
-def back_off(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The probabilities of the pairs in ``counts``, and the weight of falling back to those in ``lower``, its ``p``.
+def back_off(counts: DataFrame, lower: DataFrame, length: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The probabilities of the sequences in ``counts``, and the weight of falling back to those in ``lower``, its ``p``.
 
-    The first table has for each pair its ``key``, ``n``, probability ``p`` and ``gain``: how much more its
+    The first table has for each sequence its ``key``, ``n``, probability ``p`` and ``gain``: how much more its
     log10 is than that of falling back.  The second has ``back`` for each ``key`` that something follows: all
-    probability that held pairs leave goes to the others; where they leave none, a trace does.
+    probability that held sequences leave goes to the others; where they leave none, a trace does.
     """
     types = {r["n"]: r["count"] for r in counts.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
     shares = F.array(*map(F.lit, discounts(types).tolist()))
     share = F.element_at(shares, F.least("n", F.lit(RELIABLE + 1)).cast("int") + 1) * F.col("n")
-    pairs = counts.join(lower.select(F.col("key").alias("after"), F.col("p").alias("low")), "after").withColumn("share", share)
-    sums = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum("share").alias("taken"), F.sum("low").alias("lows"))
+    found = counts.join(lower.select(F.col("key").alias("after"), F.col("p").alias("low")), "after").withColumn("share", share)
+    sums = found.groupBy("before").agg(F.sum("n").alias("total"), F.sum("share").alias("taken"), F.sum("low").alias("lows"))
     left = F.greatest(1 - F.col("taken") / F.col("total"), F.lit(TRACE)) / F.greatest(1 - F.col("lows"), F.lit(TRACE))
     sums = stored(sums.select("before", "total", F.log10(left).alias("back")), "back-off")
     p = F.col("share") / F.col("total")
-    found = pairs.join(sums, "before").select(
-        _joint(F.col("before"), F.col("after")).alias("key"), "n", p.alias("p"), (F.log10(p / F.col("low")) - F.col("back")).alias("gain")
+    found = found.join(sums, "before").select(
+        _joint(F.col("before"), F.col("after"), length).alias("key"), "n", p.alias("p"), (F.log10(p / F.col("low")) - F.col("back")).alias("gain")
     )
     return stored(found, "held"), sums.select(F.col("before").alias("key"), "back")
 
 
 class Frequent:
-    """What frequent words and pairs add to a text's score, as arrays that every task knows."""
+    """What frequent words and sequences add to a text's score, as arrays that every task knows."""
 
-    def __init__(self, words: list[np.ndarray], pairs: list[np.ndarray]) -> None:
+    def __init__(self, words: list[np.ndarray], sequences: list[np.ndarray]) -> None:
         self.words, self.single, self.back = words
-        self.pairs, self.gains = pairs
+        self.sequences, self.gains = sequences
 
     def score(self, texts: list[bytes]) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
-        """Per text: tokens, known tokens, base score and gain of the model over it; rare words; pairs to look up."""
+        """Per text: tokens, known tokens, base score and gain of the model over it; rare words; sequences to look up."""
         tokens, starts = _tokens(texts)
-        pair = _joint(_before(tokens), tokens)
-        word, at = _lookup(self.words, tokens), _lookup(self.pairs, pair)
+        pair = _joint(_before(tokens), tokens, 2)
+        ending = np.stack((pair, _joint(_before(pair), pair, 3)), 1).ravel()  # the two sequences that end at each token
+        word, at = _lookup(self.words, tokens), _lookup(self.sequences, ending)
+        at[2 * starts + 1] = -1
         known, held = word >= 0, at >= 0
         base, gain = np.zeros((2, len(tokens)))
         base[known], gain[known] = self.single[word[known]], self.back[word[known]]
-        gain[held] += self.gains[at[held]]
+        if held.any():
+            gain += np.where(held, self.gains[at], 0.0).reshape(-1, 2).sum(1)
+        held[2 * starts + 1] = True  # no three words end at a text's first token
         sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), base, gain)]
         edges = np.append(starts, len(tokens))
         rare, rest = np.flatnonzero(~known), np.flatnonzero(~held)
         rare_words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, edges), pa.int32()), pa.array(tokens[rare]))
-        packed, cuts = pair[rest].tobytes(), (np.searchsorted(rest, edges) * 8).tolist()
+        packed, cuts = ending[rest].tobytes(), (np.searchsorted(rest, 2 * edges) * 8).tolist()
         return [np.diff(edges), *sums], rare_words, pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
 
 
-def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, parts: int) -> DataFrame:
-    """``row`` and ``pair_gain`` for the texts whose pairs in ``open`` are partly in the table.
+def _rare_gains(scored: DataFrame, sequences: DataFrame, parts: int) -> DataFrame:
+    """``row`` and ``open_gain`` for the texts whose sequences in ``open`` are partly in the table.
 
-    A block of texts sends each part of the table one row with all its pairs there, and gets one back.
+    A block of texts sends each part of the table one row with all its sequences there, and gets one back.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,12 +219,12 @@ def _rare_pair_gains(scored: DataFrame, pair_table: DataFrame, parts: int) -> Da
     def add(answers: pa.Table) -> pa.Table:
         places = np.frombuffer(b"".join(answers.column("places").to_pylist()), np.uint32)
         gains = np.bincount(places, np.frombuffer(b"".join(answers.column("gains").to_pylist())))
-        return pa.table({"row": np.arange(len(gains)) + answers.column("block")[0].as_py(), "pair_gain": gains})
+        return pa.table({"row": np.arange(len(gains)) + answers.column("block")[0].as_py(), "open_gain": gains})
 
     asked = scored.select("row", "open").mapInArrow(ask, "part long, block long, wanted binary, places binary")
-    held = pair_table.select("key", "gain", F.pmod("key", F.lit(parts)).cast("long").alias("part"))
+    held = sequences.select("key", "gain", F.pmod("key", F.lit(parts)).cast("long").alias("part"))
     answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "block long, places binary, gains binary")
-    return answers.groupBy("block").applyInArrow(add, "row long, pair_gain double")
+    return answers.groupBy("block").applyInArrow(add, "row long, open_gain double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,10 +240,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = stored(_word_counts(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     chance = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
-    pair_table, back = back_off(stored(_pair_counts(training), "word-pairs"), counts.select("key", chance.alias("p")))
+    pairs, back = back_off(stored(_sequence_counts(training, 2), "word-pairs"), counts.select("key", chance.alias("p")))
+    triples, pair_back = back_off(stored(_sequence_counts(training, 3), "word-triples"), pairs, 3)
+    gain = F.col("gain") + F.coalesce("back", F.lit(0.0))
+    pairs = stored(pairs.join(pair_back, "key", "left").select("key", "n", gain.alias("gain")), "pair-scores")
+    sequences = pairs.union(triples.select("key", "n", "gain"))
     words = counts.join(back, "key", "left").select("key", "n", F.log10(chance).alias("single"), F.coalesce("back", F.lit(0.0)).alias("back"))
     words = stored(words, "word-scores")
-    frequent = Frequent(_most_frequent(words, HOT_WORDS, "single", "back"), _most_frequent(pair_table, HOT_PAIRS, "gain"))
+    frequent = Frequent(_most_frequent(words, HOT_WORDS, "single", "back"), _most_frequent(sequences, HOT_PAIRS, "gain"))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,13 +259,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     kind = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, gain double, rare array<long>, open binary")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    pairs = _rare_pair_gains(scored, pair_table, parts=total // PART_TOKENS + 1)
+    rare_gains = _rare_gains(scored, sequences, parts=total // PART_TOKENS + 1)
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     single = F.coalesce("single", F.log10(F.lit(1 / (total + distinct + 1))))
     rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(single).alias("rare_base"), F.sum("back").alias("rare_gain"))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) + F.coalesce("pair_gain", F.lit(0.0))
-    return scored.join(rare, "row", "left").join(pairs, "row", "left").select(
+    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) + F.coalesce("open_gain", F.lit(0.0))
+    return scored.join(rare, "row", "left").join(rare_gains, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"),
     )

@@ -220,7 +220,7 @@ def test_back_off_adds_up_to_one(spark):
     held, back = back_off(spark.createDataFrame(rows, "before long, after long, n long"), lower)
     held, back = {r["key"]: r for r in held.collect()}, dict(map(tuple, back.collect()))
     for before in single:
-        pairs = {w: held[k] for w in single if (k := before << katz.TURN ^ w) in held}
+        pairs = {w: held[k] for w in single if (k := before << katz.TURN[2] ^ w) in held}
         for w, r in pairs.items():
             assert math.log10(single[w]) + back[before] + r["gain"] == pytest.approx(math.log10(r["p"]))
         rest = 1 - sum(single[w] for w in pairs)
