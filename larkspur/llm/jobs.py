@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import new_work_dir, stored
+from .alignment import align_tokens
 from .exact_dedup import exact_duplicates
 from .katz import score_texts
 from .licenses import scan_licenses
@@ -18,6 +19,7 @@ from .quality import judge_quality
 from .simhash import near_duplicates
 from .token_files import read_token_files, with_checksums, write_token_files
 from .toxicity import fit_toxicity, score_toxicity
+from .whitening import whiten
 
 SEQUENCE_LENGTH = 4096
 
@@ -36,6 +38,12 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def model_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's binary file, like ``vocabulary``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def fold(folds: int, id_col: str = "doc_id") -> Column:
     """A document's part in a split of the corpus that depends on its id alone."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
@@ -95,3 +103,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_toxicity(docs, label_table(spark, sf_dir), learn=fold(5) != 0)
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document's tokens of two tokenizers are linked."""
+    return align_tokens(documents(spark, sf_dir), vocabulary("byte_bpe_50k.json"), model_file("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings on their eight strongest components, each with variance one."""
+    return whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
