@@ -15,6 +15,7 @@ from .licenses import scan_licenses
 from .line_dedup import dedup_lines
 from .mixing import mix_sources
 from .packing import pack, token_pieces
+from .personal import find_personal_data
 from .quality import judge_quality
 from .simhash import near_duplicates
 from .token_files import read_token_files, with_checksums, write_token_files
@@ -113,3 +114,8 @@ def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All embeddings on their eight strongest components, each with variance one."""
     return whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The places of personal data in every document."""
+    return find_personal_data(documents(spark, sf_dir))
