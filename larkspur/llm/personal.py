@@ -13,6 +13,7 @@ from them, so the tables that are learned from hold one row for each kind of pro
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 from functools import reduce
@@ -27,7 +28,7 @@ from ..runtime import stored
 
 NEAR = 40  # characters on either side that labelers look at
 BLOCK = 256
-ROUNDS = 20  # of expectation-maximisation
+ROUNDS = 50  # of expectation-maximisation, which ends earlier once nothing changes
 VOTES = 5
 
 # Top-level domains of nearly all addresses; two letters stand for any country.
@@ -169,9 +170,9 @@ def _features(at: int, match: Column) -> list[Column]:
     return [*votes, F.least(F.char_length(hit), F.lit(40)), F.least(F.char_length(_digits(hit)), F.lit(20))]
 
 
-def _table(values: list | float) -> Column:
-    """Nested lists of numbers as nested arrays."""
-    return F.array(*map(_table, values)) if isinstance(values, list) else F.lit(float(values))
+def _numbers(values: list) -> Column:
+    """Lists of lists of numbers, one for each kind, as an array."""
+    return F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
 
 
 def _estimated(counts: DataFrame) -> DataFrame:
@@ -182,26 +183,28 @@ def _estimated(counts: DataFrame) -> DataFrame:
     the belief that a labeler is right four times as often as wrong, which keeps a weight of a
     quarter of all proposals, so that right and wrong can't change places.
     """
-    belief = {True: (1, 2, 4), False: (4, 2, 1)}  # votes against, none, for
-    prior = [0.0] * len(KINDS)
-    odds = [[[math.log(a / b) for a, b in zip(belief[True], belief[False])] for _ in range(VOTES)] for _ in KINDS]
+    right_belief, wrong_belief = (1 / 7, 2 / 7, 4 / 7), (4 / 7, 2 / 7, 1 / 7)  # votes against, none, for
+    start = [math.log(a / b) for a, b in zip(right_belief, wrong_belief)]
+    odds = [[0.0] + start * VOTES for _ in KINDS]  # a constant, then three numbers for each labeler
+    votes = F.slice("features", 1, VOTES)
     for _ in range(ROUNDS):
-        votes = [_table(odds)[F.col("kind")][i][F.col("features")[i] + 1] for i in range(VOTES)]
-        truth = 1 / (1 + F.exp(-reduce(Column.__add__, votes, _table(prior)[F.col("kind")])))
-        found = counts.withColumn("truth", truth)
-        sums = [F.sum("n").alias("n"), F.sum(F.col("n") * F.col("truth")).alias("right")]
-        for i in range(VOTES):
-            for vote in (-1, 0, 1):
-                voted = F.when(F.col("features")[i] == vote, F.col("n")).otherwise(0)
-                sums += [F.sum(voted * F.col("truth")).alias(f"right_{i}_{vote + 1}"), F.sum(voted).alias(f"all_{i}_{vote + 1}")]
-        for r in found.groupBy("kind").agg(*sums).collect():
-            k, weight = r["kind"], r["n"] / 4 + 1
-            prior[k] = math.log((r["right"] + weight / 2) / (r["n"] - r["right"] + weight / 2))
+        before = sum(odds, [])
+        own = F.element_at(_numbers(odds), F.col("kind") + 1)
+        sums = F.aggregate(F.transform(votes, lambda vote, i: own[3 * i + vote + 2]), own[0], lambda a, b: a + b)
+        found = counts.withColumn("truth", 1 / (1 + F.exp(-sums)))
+        cast = found.select("kind", "n", "truth", F.posexplode(F.concat(votes, F.array(F.lit(0)))).alias("labeler", "vote"))
+        cast = cast.groupBy("kind", "labeler", "vote").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("truth")).alias("right"))
+        share = {(r["kind"], r["labeler"], r["vote"]): (r["right"], r["n"] - r["right"]) for r in cast.collect()}
+        for k in {k for k, _, _ in share}:
+            right, wrong = share[k, VOTES, 0]
+            weight = (right + wrong) / 4 + 1
+            odds[k][0] = math.log((right + weight / 2) / (wrong + weight / 2))
             for i in range(VOTES):
                 for v in range(3):
-                    right = (r[f"right_{i}_{v}"] + weight * belief[True][v] / 7) / (r["right"] + weight)
-                    wrong = (r[f"all_{i}_{v}"] - r[f"right_{i}_{v}"] + weight * belief[False][v] / 7) / (r["n"] - r["right"] + weight)
-                    odds[k][i][v] = math.log(right / wrong)
+                    a, b = share.get((k, i, v - 1), (0, 0))
+                    odds[k][1 + 3 * i + v] = math.log((a + weight * right_belief[v]) / (right + weight) * (wrong + weight) / (b + weight * wrong_belief[v]))
+        if max(abs(a - b) for a, b in zip(before, sum(odds, []))) < 1e-3:
+            break
     return found
 
 
@@ -219,7 +222,7 @@ def learn_spans(docs: DataFrame, text_col: str = "text") -> list[list[float]]:
     if counts.isEmpty():
         return [[-1.0] + [0.0] * (size - 1)] * len(KINDS)
     own = F.concat(F.array(F.lit(1.0)), F.transform("features", lambda x, i: x / F.when(i < VOTES, 1).otherwise(20)))
-    spread = F.flatten(F.array(*(F.when(F.col("kind") == at, own).otherwise(_table([0.0] * size)) for at in range(len(KINDS)))))
+    spread = F.flatten(F.array(*(F.when(F.col("kind") == at, own).otherwise(F.array_repeat(F.lit(0.0), size)) for at in range(len(KINDS)))))
     known = _estimated(counts).select(array_to_vector(spread).alias("features"), "n", "truth")
     right = known.withColumns({"label": F.lit(1.0), "weight": F.col("n") * F.col("truth")})
     wrong = known.withColumns({"label": F.lit(0.0), "weight": F.col("n") * (1 - F.col("truth"))})
