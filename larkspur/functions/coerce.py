@@ -88,6 +88,8 @@ def _numeric_facts(name: str) -> list[Column]:
         exact.alias(f"{name}__exact"),
         dbl.alias(f"{name}__dbl"),
     ]
+    if name == "amount":  # a number too small for a double still has its sign in the text
+        cols.append(F.when(numeric_text, trimmed.rlike(r"^-[0-9.]*[1-9]")).otherwise(dbl < 0).alias(f"{name}__below_zero"))
     if name == "ordered_at":
         matched = is_str & s.rlike(TIMESTAMP_TEXT)
         parts = F.split(F.regexp_replace(s, TIMESTAMP_TEXT, TIMESTAMP_GROUPS), r"\|")
@@ -120,15 +122,10 @@ def _finite(name: str) -> Column:
     )
 
 
-def _negative(name: str) -> Column:
-    # The double keeps the sign of values too large or too precise for the decimal.
-    return F.col(f"{name}__dbl") < 0
-
-
 def _amount(name: str) -> tuple[Column, Column]:
     finite = _finite(name)
     rounded = F.round(F.col(f"{name}__exact"), 2).try_cast("decimal(18,2)")
-    negative = finite & _negative(name)
+    negative = finite & F.col(f"{name}__below_zero")
     ok = finite & ~negative & rounded.isNotNull()
     error = F.when(negative, F.lit("negative")).when(~ok, F.lit("invalid"))
     return F.when(ok, rounded), error
@@ -205,7 +202,7 @@ def amount_is_non_negative(df: DataFrame, amount: Column) -> DataFrame:
     numeric string, else whether its exact value is zero or more."""
     staged = df.select("*", *_raw_facts(amount, "amount"))
     staged = staged.select("*", *_numeric_facts("amount"))
-    out = staged.select("*", F.when(_finite("amount"), ~_negative("amount")).alias("non_negative"))
+    out = staged.select("*", F.when(_finite("amount"), ~F.col("amount__below_zero")).alias("non_negative"))
     return out.drop(*[c for c in out.columns if c.startswith("amount__")])
 
 

@@ -1,7 +1,8 @@
 """Key collapse and upserts, as row-by-row ``INSERT ... ON CONFLICT`` would leave them.
 
 Arrival order decides every conflict, never time stamps or values.  Each incoming order
-record carries ``seq = (day, feed_id, page, pos)``, the load order.  A repeated key ends
+record carries ``seq = (stamp, day, feed_id, page, pos)``, the load order: that of its run, then
+that within it.  A repeated key ends
 with the customer of its first record and the other values of its last.  Merging into a
 stored table keeps the stored customer and replaces everything else.
 
@@ -23,10 +24,11 @@ ORDER_COLUMNS = ["order_id", "customer_id", "status", "amount", "ordered_at", "l
 VALUE_FIELDS = ["status", "amount", "ordered_at"]
 
 
-def load_order(src: int = 1) -> Column:
-    """The sort key of a row: stored rows (src 0) before records in load order (src 1)."""
+def load_order(run_ts: Column | None = None) -> Column:
+    """The sort key of a record; stored rows have source 0 and come first.  Records of one run need no stamp."""
     return F.struct(
-        F.lit(src).alias("src"),
+        F.lit(1).alias("src"),
+        (F.lit(None).cast("timestamp") if run_ts is None else run_ts).alias("run"),
         F.col("day"),
         F.col("feed_id"),
         F.col("page"),
@@ -42,6 +44,7 @@ def _stored_rows(target: DataFrame) -> DataFrame:
         "loaded_at",
         F.struct(
             F.lit(0).alias("src"),
+            F.lit(None).cast("timestamp").alias("run"),
             F.lit(None).cast("date").alias("day"),
             F.lit(None).cast("long").alias("feed_id"),
             F.lit(None).cast("int").alias("page"),
@@ -56,7 +59,7 @@ def _incoming_rows(records: DataFrame, run_ts: Column) -> DataFrame:
         "customer_id",
         *[F.col(c) for c in VALUE_FIELDS],
         run_ts.alias("loaded_at"),
-        load_order(1).alias("seq"),
+        load_order(run_ts).alias("seq"),
     )
 
 

@@ -42,23 +42,27 @@ def _ok(status: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False))
 
 
-def resolve_pages(attempts: DataFrame) -> DataFrame:
+def resolve_pages(attempts: DataFrame, run: tuple[str, ...] = (), clustered: bool = False) -> DataFrame:
     """One row per (feed_id, day, page) that has any attempt.
 
+    With ``run``, columns that tell loads apart, each load resolves its own attempts.  Pages
+    ``clustered`` by their key, as ``sources.landing`` stores them, need no shuffle.
+
     Columns: key, ``attempts`` (distinct attempt rows), ``failed`` (those whose status is
     not 200, a NULL status included), ``has_ok``, and ``fetched_at``/``body`` of the
     accepted attempt: the 200 attempt with the latest ``fetched_at`` (ties broken by the
     greater body so the choice is deterministic).  Both are NULL when no attempt succeeded.
     """
-    distinct_attempts = attempts.repartition(*PAGE_KEY).dropDuplicates()
+    key = [*run, *PAGE_KEY]
+    distinct_attempts = (attempts if clustered else attempts.repartition(*key)).dropDuplicates()
     ok = _ok(F.col("http_status"))
-    resolved = distinct_attempts.groupBy(*PAGE_KEY).agg(
+    resolved = distinct_attempts.groupBy(*key).agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.count_if(~ok).cast("int").alias("failed"),
         F.max(F.when(ok, F.struct("fetched_at", "body"))).alias("accepted"),
     )
     return resolved.select(
-        *PAGE_KEY,
+        *key,
         "attempts",
         "failed",
         F.col("accepted").isNotNull().alias("has_ok"),
@@ -72,8 +76,9 @@ def accepted_pages(resolved: DataFrame) -> DataFrame:
     return resolved.filter("has_ok").select(*PAGE_KEY, "fetched_at", "attempts", "body")
 
 
-# NaN and infinities as bare words, which JSON doesn't have but common writers send.
-BARE_NUMBER = r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,\]}])"
+# NaN and infinities as bare words, which JSON doesn't have but common writers send.  A match goes on where
+# the last one ended and takes strings whole, so the same words inside a text are left alone.
+BARE_NUMBER = r'''\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!Infinity))*+)(NaN|-?Infinity)'''
 
 
 def _parsed_body(body: Column) -> Column:
@@ -124,24 +129,25 @@ def classify_pages(resolved: DataFrame) -> DataFrame:
     )
 
 
-def walk_days(pages: DataFrame) -> DataFrame:
+def walk_days(pages: DataFrame, run: tuple[str, ...] = ()) -> DataFrame:
     """Per feed day: how the walk over pages 1, 2, ... ends.
 
     ``pages`` is ``classify_pages`` output.  Returns ``feed_id, day, status,
     pages_landed, stop_page`` where status is ``complete`` or the problem at the first
     page the walk needs but cannot use: ``gave_up``, ``missing_page`` or ``not_json``.
     """
-    facts = pages.select(*DAY_KEY, "page", "kind")
+    key = [*run, *DAY_KEY]
+    facts = pages.select(*key, "page", "kind")
     walked = facts.filter(F.col("page") >= 1)
     # The first page at which the walk does not go on.
-    first_stop = walked.groupBy(*DAY_KEY).agg(
+    first_stop = walked.groupBy(*key).agg(
         F.min(F.when(F.col("kind") != MORE, F.col("page"))).alias("term")
     )
-    landed = facts.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).cast("int").alias("pages_landed"))
+    landed = facts.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("pages_landed"))
     # The walk reaches `term` only if every page before it was landed.
     reach = (
-        walked.join(first_stop, DAY_KEY)
-        .groupBy(*DAY_KEY)
+        walked.join(first_stop, key)
+        .groupBy(*key)
         .agg(
             F.max("term").alias("term"),
             F.count_if(F.col("page") < F.col("term")).alias("before"),
@@ -155,9 +161,9 @@ def walk_days(pages: DataFrame) -> DataFrame:
         .otherwise(F.lit(COMPLETE))
     )
     return (
-        landed.join(reach, DAY_KEY, "left")
+        landed.join(reach, key, "left")
         .select(
-            *DAY_KEY,
+            *key,
             F.coalesce(status, F.lit(MISSING_PAGE)).alias("status"),
             "pages_landed",
             F.when(status == COMPLETE, term).cast("int").alias("stop_page"),
@@ -165,11 +171,12 @@ def walk_days(pages: DataFrame) -> DataFrame:
     )
 
 
-def emitted_pages(pages: DataFrame, walk: DataFrame) -> DataFrame:
+def emitted_pages(pages: DataFrame, walk: DataFrame, run: tuple[str, ...] = ()) -> DataFrame:
     """The pages of complete feed days that the walk emits records from."""
-    complete = walk.filter(F.col("status") == COMPLETE).select(*DAY_KEY, "stop_page")
+    key = [*run, *DAY_KEY]
+    complete = walk.filter(F.col("status") == COMPLETE).select(*key, "stop_page")
     return (
-        pages.join(complete, DAY_KEY)
+        pages.join(complete, key)
         .filter(
             (F.col("page") >= 1)
             & (F.col("page") <= F.col("stop_page"))
@@ -179,17 +186,18 @@ def emitted_pages(pages: DataFrame, walk: DataFrame) -> DataFrame:
     )
 
 
-def unnest_records(emitted: DataFrame) -> DataFrame:
+def unnest_records(emitted: DataFrame, run: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each emitted page's data list.
 
     Columns: ``feed_id, day, page, pos`` (0-based index in data), ``rec`` (the element as
     a variant) and ``fetched_at`` of the page.
     """
     return emitted.select(
+        *run,
         *PAGE_KEY,
         "fetched_at",
         F.posexplode(page_data(F.col("body"))).alias("pos", "rec"),
-    ).select(*RECORD_KEY, "rec", "fetched_at")
+    ).select(*run, *RECORD_KEY, "rec", "fetched_at")
 
 
 def record_text(rec: Column) -> Column:
@@ -202,17 +210,19 @@ class FeedWalk:
 
     ``pages`` (classified, persisted), ``walk`` (per feed day) and ``records`` (of
     complete feed days) are lazily built DataFrames over one resolution of attempts.
+    ``run`` names columns that tell loads apart; each walks its feed days on its own.
     """
 
-    def __init__(self, attempts: DataFrame):
+    def __init__(self, attempts: DataFrame, run: tuple[str, ...] = ()):
         # Of keys that an object repeats the last counts, as in most JSON readers.
         attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        self.pages = persist(classify_pages(resolve_pages(attempts)))
-        self.walk = persist(walk_days(self.pages))
-        self.records = unnest_records(emitted_pages(self.pages, self.walk))
+        self.day_key = [*run, *DAY_KEY]
+        self.pages = persist(classify_pages(resolve_pages(attempts, run)))
+        self.walk = persist(walk_days(self.pages, run))
+        self.records = unnest_records(emitted_pages(self.pages, self.walk, run), run)
 
     def complete_days(self) -> DataFrame:
-        return self.walk.filter(F.col("status") == COMPLETE).select(*DAY_KEY)
+        return self.walk.filter(F.col("status") == COMPLETE).select(*self.day_key)
 
 
 def unnest_record_texts(emitted: DataFrame) -> DataFrame:

@@ -67,14 +67,18 @@ def amount_verdicts(records: DataFrame) -> DataFrame:
 
 
 def validation_counts(split: DataFrame, complete_days: DataFrame) -> DataFrame:
-    """Received, valid and rejected records per complete feed day (zeros for empty days)."""
-    counts = split.groupBy(*DAY_KEY).agg(
+    """Received, valid and rejected records per complete feed day (zeros for empty days).
+
+    Feed days are told apart by the columns of ``complete_days``.
+    """
+    key = complete_days.columns
+    counts = split.groupBy(*key).agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if("valid").alias("valid"),
         F.count_if(~F.col("valid")).alias("rejected"),
     )
-    return complete_days.join(counts, DAY_KEY, "left").select(
-        *DAY_KEY,
+    return complete_days.join(counts, key, "left").select(
+        *key,
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("received", "valid", "rejected")],
     )
 
@@ -93,8 +97,9 @@ def gate_verdict(valid: Column, rejected: Column, reject_all_invalid: bool = Fal
 
 def reject_ratio_gate(counts: DataFrame, reject_all_invalid: bool = False) -> DataFrame:
     """One verdict per complete feed day from its validation counts."""
+    key = [c for c in counts.columns if c not in ("received", "valid", "rejected")]
     return counts.select(
-        *DAY_KEY,
+        *key,
         "valid",
         "rejected",
         gate_verdict(F.col("valid"), F.col("rejected"), reject_all_invalid).alias("verdict"),
@@ -103,8 +108,8 @@ def reject_ratio_gate(counts: DataFrame, reject_all_invalid: bool = False) -> Da
 
 def passing_valid(split: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Valid records of feed days that pass the gate."""
-    passing = verdicts.filter(F.col("verdict") == "pass").select(*DAY_KEY)
-    return split.filter("valid").join(passing, DAY_KEY, "left_semi")
+    passing = verdicts.filter(F.col("verdict") == "pass").drop("valid", "rejected", "verdict")
+    return split.filter("valid").join(passing, passing.columns, "left_semi")
 
 
 def reject_reason_counts(split: DataFrame) -> DataFrame:

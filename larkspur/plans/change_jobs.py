@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..functions.timecols import timestamp_literal
 from ..operators import cdc, runs, status_flow
 from ..runtime import new_work_dir
-from ..sinks.publish import publish_table, unique_table_name
+from ..sinks.keyed_table import KeyedTable
+from ..sinks.publish import unique_table_name
 from ..sources import tables
-from .order_load import DEFAULT_RUN_TS, ORDER_KEY
+from .order_load import DEFAULT_RUN_TS
 
 DEFAULT_AS_OF = "2026-09-25T00:00:00Z"
 DEFAULT_MAX_HOURS = 6.0
@@ -29,19 +31,21 @@ def cdc_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cdc_order_apply(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def cdc_order_apply(
+    spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS, table: str | None = None, root: str | None = None
+) -> DataFrame:
     """Apply the change log to the stored order table and publish the result atomically.
 
     Rows become exactly their last after-image, so the audit checks the key only: the
-    log may carry NULL values, and they are applied as sent.
+    log may carry NULL values, and they are applied as sent.  With ``table`` and ``root``, a
+    lasting table goes on from what it holds, and only the buckets of changed orders are rewritten.
     """
-    applied = cdc.apply_changes(
-        tables.staged_orders(spark, tables_dir),
-        tables.order_changes(spark, tables_dir),
-        timestamp_literal(run_ts),
-    )
-    root = new_work_dir(spark, "cdc-apply")
-    return publish_table(applied, unique_table_name("orders_cdc"), root, ORDER_KEY, ORDER_KEY)
+    changes, stamp = tables.order_changes(spark, tables_dir), timestamp_literal(run_ts)
+    store = KeyedTable(spark, table or unique_table_name("orders_cdc"), root or new_work_dir(spark, "cdc-apply"), "order_id", schemas.ORDERS, ["order_id"])
+    if not store.exists():
+        return store.replace(cdc.apply_changes(tables.staged_orders(spark, tables_dir), changes, stamp))
+    touched = store.touched(changes)
+    return store.replace(cdc.apply_changes(store.read(touched), changes, stamp), touched)
 
 
 def order_status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..sinks.dead_letters import append_dead_letters, read_dead_letters
 from ..sinks.publish import table_exists, unique_table_name
 from ..sources import tables
 from ..streaming.state import read_if_present
-from .order_load import DEFAULT_RUN_TS, OrderLoad, restrict_days
+from .order_load import DEFAULT_RUN_TS, OrderLoad, order_store, restrict_days
 
 DEFAULT_DAY = "2026-08-14"
 
@@ -178,13 +178,16 @@ def _stored(spark: SparkSession, tables_dir: str, table: str | None) -> DataFram
 
 def _run(
     load: OrderLoad, spark: SparkSession, label: str, table: str | None = None, root: str | None = None
-) -> tuple[DataFrame, str]:
-    """Run a load onto ``table``, with its versions and dead letters under ``root``; new ones by default."""
+) -> tuple[DataFrame, DataFrame]:
+    """Run a load onto ``table``, with its files and dead letters under ``root``; new ones by default.
+
+    Returns the report and the published table.
+    """
     root = root or new_work_dir(spark, label)
-    name = table or unique_table_name("orders")
-    report = persist(load.run(name, root, f"{root}/dead_letters"))
+    store = order_store(spark, table or unique_table_name("orders"), root)
+    report = persist(load.run(store, f"{root}/dead_letters"))
     report.count()
-    return report, name
+    return report, store.read()
 
 
 def daily_order_load(
@@ -206,11 +209,15 @@ def daily_order_load(
     return report
 
 
-def atomic_publish(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Run the daily job and return the order table it published."""
-    load = _load(spark, tables_dir, run_ts)
-    _, name = _run(load, spark, "atomic-publish")
-    return spark.table(name)
+def atomic_publish(
+    spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS, table: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Run the daily job and return the order table it published.
+
+    Readers of ``table`` are switched from the previous version in one step, or not at all.
+    """
+    load = OrderLoad(_attempts(spark, tables_dir), _stored(spark, tables_dir, table), run_ts)
+    return _run(load, spark, "atomic-publish", table, root)[1]
 
 
 def load_metrics(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -226,11 +233,9 @@ def order_rerun_idempotency(
     """Run the job twice, the second time on the first's published result, and compare."""
     attempts = _attempts(spark, tables_dir)
     first = OrderLoad(attempts, tables.staged_orders(spark, tables_dir), t1)
-    _, name = _run(first, spark, "rerun-first")
-    second = OrderLoad(attempts, spark.table(name), t2)
-    _, name2 = _run(second, spark, "rerun-second")
-    a = spark.table(name).alias("a")
-    b = spark.table(name2).alias("b")
+    _, once = _run(first, spark, "rerun-first")
+    _, twice = _run(OrderLoad(attempts, once, t2), spark, "rerun-second")
+    a, b = once.alias("a"), twice.alias("b")
     values = ["customer_id", "status", "amount", "ordered_at"]
     differs = F.lit(False)
     for c in values:
@@ -251,6 +256,8 @@ def order_backfill(
     first: str | None = None,
     last: str | None = None,
     run_ts: str = DEFAULT_RUN_TS,
+    table: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Reload days ``first``..``last`` (default: all landed days) onto the stored table as successive daily runs would.
 
@@ -264,9 +271,8 @@ def order_backfill(
         attempts = attempts.filter(F.col("day") >= F.lit(first).cast("date"))
     if last:
         attempts = attempts.filter(F.col("day") <= F.lit(last).cast("date"))
-    load = OrderLoad(attempts, tables.staged_orders(spark, tables_dir), run_ts)
-    _, name = _run(load, spark, "order-backfill")
-    return spark.table(name)
+    load = OrderLoad(attempts, _stored(spark, tables_dir, table), run_ts)
+    return _run(load, spark, "order-backfill", table, root)[1]
 
 
 def pending_days(attempts: DataFrame, runs: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.timecols import timestamp_literal
-from ..operators.merge import as_order_table, upsert_orders_detail
-from ..operators.pages import COMPLETE, DAY_KEY, FeedWalk
+from ..operators.merge import as_order_table, upsert_orders, upsert_orders_detail
+from ..operators.pages import COMPLETE, FeedWalk
 from ..operators.validate import (
     passing_valid,
     reject_ratio_gate,
@@ -33,13 +34,17 @@ from ..operators.validate import (
 )
 from ..runtime import persist
 from ..sinks.dead_letters import append_dead_letters
-from ..sinks.publish import publish_table
+from ..sinks.keyed_table import KeyedTable
 
 DEFAULT_RUN_TS = "2026-09-01T00:00:00Z"
-ORDER_KEY = ["order_id"]
 ORDER_REQUIRED = ["order_id", "customer_id", "status", "amount", "ordered_at", "loaded_at"]
 
 
+def order_store(spark: SparkSession, name: str, root: str) -> KeyedTable:
+    """The lasting order table ``name`` with its files under ``root``."""
+    return KeyedTable(spark, name, root, "order_id", schemas.ORDERS, ORDER_REQUIRED)
+
+
 def restrict_days(attempts: DataFrame, days: Iterable[date | str] | None) -> DataFrame:
     """Keep the attempts of the requested days; the filter reaches the Parquet scan."""
     if days is None:
@@ -49,7 +54,11 @@ def restrict_days(attempts: DataFrame, days: Iterable[date | str] | None) -> Dat
 
 
 class OrderLoad:
-    """One run of the order load over ``attempts`` onto ``stored``."""
+    """One run of the order load over ``attempts`` onto ``stored``.
+
+    Several runs are loaded at once if ``run`` names the columns that tell their attempts apart
+    and ``run_ts`` is the column with their stamps: later stamps are then applied later.
+    """
 
     def __init__(
         self,
@@ -57,9 +66,10 @@ class OrderLoad:
         stored: DataFrame,
         run_ts: Column | str = DEFAULT_RUN_TS,
         reject_all_invalid: bool = False,
+        run: tuple[str, ...] = (),
     ):
         self.run_ts = timestamp_literal(run_ts) if isinstance(run_ts, str) else run_ts
-        self.feed = FeedWalk(attempts)
+        self.feed = FeedWalk(attempts, run)
         self.split = persist(split_valid(typed_orders(self.feed.records)))
         self.counts = validation_counts(self.split, self.feed.complete_days())
         self.verdicts = persist(reject_ratio_gate(self.counts, reject_all_invalid))
@@ -78,15 +88,14 @@ class OrderLoad:
     def dead_letters(self) -> DataFrame:
         """Rejected records of every complete feed day, refused days included."""
         return self.split.filter(~F.col("valid")).select(
-            "feed_id", "day", F.col("record").alias("row"), "error"
+            *self.feed.day_key, F.col("record").alias("row"), "error"
         )
 
     def report(self) -> DataFrame:
         """One row per landed feed day: outcome, counts and rows sent."""
-        walk = self.feed.walk.select(*DAY_KEY, "status")
-        joined = walk.join(self.counts, DAY_KEY, "left").join(
-            self.verdicts.select(*DAY_KEY, "verdict"), DAY_KEY, "left"
-        )
+        key = self.feed.day_key
+        walk = self.feed.walk.select(*key, "status")
+        joined = walk.join(self.counts, key, "left").join(self.verdicts.select(*key, "verdict"), key, "left")
         complete = F.col("status") == COMPLETE
         outcome = (
             F.when(~complete, F.lit("failed"))
@@ -95,7 +104,7 @@ class OrderLoad:
         )
         counts = [F.when(complete, F.col(c)).cast("long").alias(c) for c in ("received", "valid", "rejected")]
         rows_sent = F.when(outcome == "loaded", F.col("valid")).otherwise(F.lit(0)).cast("long")
-        return joined.select(*DAY_KEY, outcome.alias("outcome"), *counts, rows_sent.alias("rows_sent"))
+        return joined.select(*key, outcome.alias("outcome"), *counts, rows_sent.alias("rows_sent"))
 
     def metrics(self) -> DataFrame:
         """Whole-run totals as one row, from one aggregation over report and merge rows."""
@@ -124,13 +133,24 @@ class OrderLoad:
         )
         return totals.select(*[F.col(c).cast("long") for c in totals.columns])
 
-    def run(self, table_name: str, table_root: str, dead_letter_path: str | None) -> DataFrame:
-        """Append dead letters, then write, audit and publish the new order table.
+    def upsert_into(self, table: KeyedTable) -> None:
+        """Merge the passing records into ``table``, rewriting only the buckets of their orders.
+
+        A table that doesn't exist yet starts with the stored rows.
+        """
+        if not table.exists():
+            table.replace(self.order_table())
+            return
+        touched = table.touched(self.passing)
+        table.replace(upsert_orders(table.read(touched), self.passing, self.run_ts), touched)
+
+    def run(self, table: KeyedTable, dead_letter_path: str | None) -> DataFrame:
+        """Append dead letters, then write, audit and publish what changes in the order table.
 
         Returns the per-feed-day report.  Nothing is published when the audit or any
         earlier step fails.
         """
         if dead_letter_path is not None:
             append_dead_letters(self.dead_letters(), dead_letter_path)
-        publish_table(self.order_table(), table_name, table_root, ORDER_KEY, ORDER_REQUIRED)
+        self.upsert_into(table)
         return self.report()

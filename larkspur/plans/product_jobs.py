@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import products as ops
 from ..operators import quality
 from ..operators.ordering import with_positions
 from ..runtime import new_work_dir, persist
-from ..sinks.publish import _quote, publish_table, table_exists, unique_table_name
+from ..sinks.keyed_table import KeyedTable
+from ..sinks.publish import quoted, table_exists, unique_table_name
 from ..sources import tables
 
 PRODUCT_DDL = (
@@ -31,7 +33,7 @@ def create_table_if_absent(spark: SparkSession, name: str, location: str) -> Dat
     if not table_exists(spark, name):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({PRODUCT_DDL}) USING parquet "
-            f"LOCATION {_quote(location)} TBLPROPERTIES ('primary_key' = 'id')"
+            f"LOCATION {quoted(location)} TBLPROPERTIES ('primary_key' = 'id')"
         )
     return spark.table(name).select(*ops.PRODUCT_COLUMNS)
 
@@ -40,7 +42,7 @@ def register_stored_products(spark: SparkSession, tables_dir: str) -> str:
     """Expose the directory's stored product table under a fresh catalog name."""
     name = unique_table_name("stored_products")
     path = tables.table_path(tables_dir, "stored_products")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {quoted(path)}")
     return name
 
 
@@ -117,13 +119,22 @@ def row_count_idempotency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def product_upsert_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product job end to end; returns the published table in id order."""
-    root = new_work_dir(spark, "product-load")
-    name = register_stored_products(spark, tables_dir)
-    current = create_table_if_absent(spark, name, root + "/initial")
-    load = ProductLoad(current, tables.product_feed(spark, tables_dir))
-    published = publish_table(load.table, name, root, ["id"], ["id", "title", "fetched_at"])
+def product_upsert_load(spark: SparkSession, tables_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
+    """The product job end to end; returns the published table in id order.
+
+    With ``table`` and ``root``, a lasting table goes on from what it holds, and only the buckets of
+    fetched products are rewritten.
+    """
+    root = root or new_work_dir(spark, "product-load")
+    store = KeyedTable(spark, table or unique_table_name("products"), root, "id", schemas.STORED_PRODUCTS, ["id", "title", "fetched_at"])
+    feed = tables.product_feed(spark, tables_dir)
+    if store.exists():
+        rows = ProductLoad(store.read(), feed).passing
+        touched = store.touched(rows)
+        published = store.replace(ops.upsert_products(store.read(touched), rows), touched)
+    else:
+        current = create_table_if_absent(spark, register_stored_products(spark, tables_dir), root + "/initial")
+        published = store.replace(ProductLoad(current, feed).table)
     positioned = persist(with_positions(published, "id"))
     total = positioned.count()
     return positioned.withColumn("total", F.lit(total).cast("long"))

@@ -22,7 +22,7 @@ class AuditError(RuntimeError):
     """A table version failed its audit and was not published."""
 
 
-def _quote(path: str) -> str:
+def quoted(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -62,10 +62,10 @@ def publish_table(
     if problems:
         raise AuditError(f"table {name} not published, audit failed: {problems}")
     if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(version)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(version)}")
         spark.sql(f"REFRESH TABLE {name}")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(version)}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {quoted(version)}")
     return spark.table(name)
 
 

@@ -14,7 +14,7 @@ from larkspur.operators.pages import FeedWalk, page_unnest
 from larkspur.operators.validate import typed_orders
 from larkspur.plans import order_jobs
 from larkspur.sinks.publish import AuditError, publish_table
-from larkspur.streaming.keyed_streams import ChangeApplyProcessor, ProductFetchProcessor
+from larkspur.streaming.keyed_streams import ChangeApplyProcessor, ProductFetchProcessor, product_table
 from larkspur.streaming.order_stream import FeedDayProcessor, stream_alerts, stream_dead_letters, stream_orders
 
 DAY = date(2025, 3, 1)
@@ -69,15 +69,12 @@ def test_replayed_changes_and_products(spark, staged, tmp_path):
     products = spark.createDataFrame([(1, "a", None, stamp)], "id long, title string, price decimal(10,2), fetched_at timestamp")
     fetches = spark.createDataFrame([(1, 0, 2, "b", 1.0, stamp)], schemas.PRODUCT_FEED)
     load = ProductFetchProcessor(str(tmp_path / "products"), products)
-    from larkspur.streaming.keyed_streams import CDC_STATE, _product_table_schema
-    from larkspur.streaming.state import VersionedTable
-
     for _ in range(2):
         run(events, 0)
         load(fetches, 0)
-        state = VersionedTable(spark, str(tmp_path / "changes/state"), CDC_STATE).read()
+        state = run.table().read()
         assert {r["order_id"]: r["deleted"] for r in state.collect()} == {50: True, 60: False}
-        table = VersionedTable(spark, str(tmp_path / "products/products"), _product_table_schema()).read()
+        table = product_table(str(tmp_path / "products"), products).read()
         assert sorted(r["id"] for r in table.collect()) == [1, 2]
 
 
@@ -97,6 +94,9 @@ def test_positions_over_many_partitions(spark):
 @pytest.mark.parametrize("body, status, records", [
     ('{"data": [{"a": 1, "a": 2}], "has_more": false}', "complete", 1),
     ('{"data": [{"a": NaN}, 1], "has_more": false}', "complete", 2),
+    ('{"data": [{"a": NaN, "note": "was 5, NaN, then \\\\"7, -Infinity]"}, -Infinity], "has_more": false}'.replace("\\\\", "\\"), "complete", 2),
+    ('{"data": [{"note": ", NaN, "}], "has_more": false}', "complete", 1),
+    ('{"data": [NaN5], "has_more": false}', "not_json", 0),
     ('{"data": [1], "has_more": false} <html>', "not_json", 0),
     ('{"data": [1], "has_more": false}, {}', "not_json", 0),
     ("[1]", "not_json", 0),
@@ -117,6 +117,8 @@ def test_page_decoding(spark, body, status, records):
     ("order_id", "12.0000000000000000000", 12),
     ("amount", "0.0049999999999999999999", 0),
     ("amount", "0.005", 0.01),
+    ("amount", "-1e-400", None),
+    ("amount", "-0.00e5", 0),
 ])
 def test_typing_edges(spark, field, value, expected):
     row = typed_orders(FeedWalk(landing(spark, ([record(1) | {field: value}], False))).records).first()
@@ -145,7 +147,7 @@ def test_nightly_loads_go_on_from_each_other(spark, staged, tmp_path):
     with pytest.raises(AuditError):
         publish_table(spark.table(table).union(staged), table, root, ["order_id"], ["order_id"])
     assert spark.table(table).count() == 200
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
 
 
 def test_plans_are_built_without_running_jobs(spark, small_dir):
