@@ -22,7 +22,7 @@ from ..sinks.dead_letters import append_dead_letters, read_dead_letters
 from ..sinks.publish import table_exists, unique_table_name
 from ..sources import tables
 from ..streaming.state import read_if_present
-from .order_load import DEFAULT_RUN_TS, OrderLoad, order_store, restrict_days
+from .order_load import DEFAULT_RUN_TS, LOAD_TOTALS, OrderLoad, order_store, restrict_days
 
 DEFAULT_DAY = "2026-08-14"
 
@@ -50,9 +50,13 @@ def _complete_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- pages -----------------------------------------------------------------------
 
 
-def orders_api_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One accepted body per page: the latest 200 attempt's."""
-    return pages.accepted_pages(pages.resolve_pages(_attempts(spark, tables_dir)))
+def orders_api_scan(spark: SparkSession, tables_dir: str, landed: str | None = None) -> DataFrame:
+    """One accepted body per page: the latest 200 attempt's.
+
+    ``landed`` names a table that ``sources.landing`` has stored, which is read without a shuffle.
+    """
+    attempts = spark.table(landed) if landed else _attempts(spark, tables_dir)
+    return pages.accepted_pages(pages.resolve_pages(attempts, clustered=landed is not None))
 
 
 def page_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,12 +185,13 @@ def _run(
 ) -> tuple[DataFrame, DataFrame]:
     """Run a load onto ``table``, with its files and dead letters under ``root``; new ones by default.
 
-    Returns the report and the published table.
+    Returns the report and the published table.  The run's totals are appended to ``root``/totals.
     """
     root = root or new_work_dir(spark, label)
     store = order_store(spark, table or unique_table_name("orders"), root)
     report = persist(load.run(store, f"{root}/dead_letters"))
     report.count()
+    spark.createDataFrame([load.totals], LOAD_TOTALS).coalesce(1).write.mode("append").parquet(f"{root}/totals")
     return report, store.read()
 
 

@@ -18,12 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.timecols import timestamp_literal
-from ..operators.merge import as_order_table, upsert_orders, upsert_orders_detail
+from ..operators.merge import as_order_table, upsert_orders_detail
 from ..operators.pages import COMPLETE, FeedWalk
 from ..operators.validate import (
     passing_valid,
@@ -40,6 +40,9 @@ DEFAULT_RUN_TS = "2026-09-01T00:00:00Z"
 ORDER_REQUIRED = ["order_id", "customer_id", "status", "amount", "ordered_at", "loaded_at"]
 
 
+LOAD_TOTALS = ", ".join(f"{name} long" for name in ("received", "valid", "rejected", "keys_written", "inserted", "updated"))
+
+
 def order_store(spark: SparkSession, name: str, root: str) -> KeyedTable:
     """The lasting order table ``name`` with its files under ``root``."""
     return KeyedTable(spark, name, root, "order_id", schemas.ORDERS, ORDER_REQUIRED)
@@ -85,9 +88,9 @@ class OrderLoad:
     def order_table(self) -> DataFrame:
         return as_order_table(self.merged)
 
-    def dead_letters(self) -> DataFrame:
+    def dead_letters(self, split: DataFrame | None = None) -> DataFrame:
         """Rejected records of every complete feed day, refused days included."""
-        return self.split.filter(~F.col("valid")).select(
+        return (self.split if split is None else split).filter(~F.col("valid")).select(
             *self.feed.day_key, F.col("record").alias("row"), "error"
         )
 
@@ -133,24 +136,32 @@ class OrderLoad:
         )
         return totals.select(*[F.col(c).cast("long") for c in totals.columns])
 
-    def upsert_into(self, table: KeyedTable) -> None:
+    def upsert_into(self, table: KeyedTable) -> dict[str, int]:
         """Merge the passing records into ``table``, rewriting only the buckets of their orders.
 
-        A table that doesn't exist yet starts with the stored rows.
+        A table that doesn't exist yet starts with the stored rows.  Returns how many orders were
+        written, inserted and updated, counted while they were written.
         """
-        if not table.exists():
-            table.replace(self.order_table())
-            return
-        touched = table.touched(self.passing)
-        table.replace(upsert_orders(table.read(touched), self.passing, self.run_ts), touched)
+        touched = table.touched(self.passing) if table.exists() else None
+        if touched == []:
+            return {"keys_written": 0, "inserted": 0, "updated": 0}
+        merged = self.merged if touched is None else upsert_orders_detail(table.read(touched), self.passing, self.run_ts)
+        written, sent, known = Observation(), F.col("stamped"), F.col("was_stored")
+        counts = [F.count_if(sent).alias("keys_written"), F.count_if(sent & ~known).alias("inserted"), F.count_if(sent & known).alias("updated")]
+        table.replace(as_order_table(merged.observe(written, *counts)), touched)
+        return written.get
 
     def run(self, table: KeyedTable, dead_letter_path: str | None) -> DataFrame:
         """Append dead letters, then write, audit and publish what changes in the order table.
 
-        Returns the per-feed-day report.  Nothing is published when the audit or any
-        earlier step fails.
+        Returns the per-feed-day report; ``totals`` then has the whole run's numbers, which the
+        writes have counted.  Nothing is published when the audit or any earlier step fails.
         """
+        self.totals = {}
         if dead_letter_path is not None:
-            append_dead_letters(self.dead_letters(), dead_letter_path)
-        self.upsert_into(table)
+            read, valid = Observation(), F.col("valid")
+            counts = [F.count("*").alias("received"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("rejected")]
+            append_dead_letters(self.dead_letters(self.split.observe(read, *counts)), dead_letter_path)
+            self.totals |= read.get
+        self.totals |= self.upsert_into(table)
         return self.report()

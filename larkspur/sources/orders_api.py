@@ -18,23 +18,22 @@ Usage::
                 .option("token", token).load())
     attempts.write.mode("append").partitionBy("day").parquet(landing_path)
 
-``transport`` may name an importable factory ``module:function``; it is called once per
-partition read and returns a function taking ``(url, params, headers, timeout)`` and
-returning ``(status, body)``, which replaces the HTTP client (for example, to replay
-recorded answers).
+With ``spark.sql.python.filterPushdown.enabled``, a filter on ``day`` or ``feed_id`` is applied before
+anything is fetched, so ``.filter("day = '2026-08-01'")`` requests that day only.  Spark then keeps the filter with what
+``load()`` returned, so call ``load()`` again for a query with another filter.
 """
 
 from __future__ import annotations
 
-import importlib
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timezone
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
 from .. import schemas
 
@@ -64,29 +63,30 @@ def http_get(url: str, params: dict, headers: dict, timeout: float) -> tuple[int
         return None, f"request failed: {err}"
 
 
-def _truthy(value) -> bool:
-    return bool(value)
-
-
-def _load_transport(spec: str | None):
-    if not spec:
-        return http_get
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)()
-
-
 class OrdersApiReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, get: Callable = http_get):
         self.options = options
+        self.get = get
+        self.wanted = {
+            "feed_id": [int(f) for f in options["feeds"].split(",") if f.strip()],
+            "day": [date.fromisoformat(d.strip()) for d in options["days"].split(",") if d.strip()],
+        }
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Fetch only the feeds and days that the query asks for; other conditions stay with Spark."""
+        for condition in filters:
+            name = condition.attribute[0] if isinstance(condition, (EqualTo, In)) else None
+            if name not in self.wanted:
+                yield condition
+                continue
+            values = [condition.value] if isinstance(condition, EqualTo) else condition.value
+            self.wanted[name] = [x for x in self.wanted[name] if x in values]
 
     def partitions(self):
-        feeds = [int(f) for f in self.options["feeds"].split(",") if f.strip()]
-        days = [d.strip() for d in self.options["days"].split(",") if d.strip()]
-        return [FeedDayPartition(f, d) for f in feeds for d in days]
+        return [FeedDayPartition(f, d.isoformat()) for f in self.wanted["feed_id"] for d in self.wanted["day"]]
 
     def read(self, partition: FeedDayPartition):
         opts = self.options
-        transport = _load_transport(opts.get("transport"))
         url = opts.get("base_url", "").rstrip("/") + "/orders"
         headers = {"Authorization": f"Bearer {opts['token']}"} if opts.get("token") else {}
         if opts.get("feed_header"):
@@ -102,7 +102,7 @@ class OrdersApiReader(DataSourceReader):
             body_ok = None
             wait = delay
             for attempt in range(attempts):
-                status, body = transport(url, params, headers, timeout)
+                status, body = self.get(url, params, headers, timeout)
                 yield (partition.feed_id, day, page, datetime.now(timezone.utc), status, body)
                 if status == 200:
                     body_ok = body
@@ -121,7 +121,7 @@ class OrdersApiReader(DataSourceReader):
             rows = payload.get("data")
             if not isinstance(rows, list) or not rows:
                 return
-            if not _truthy(payload.get("has_more")):
+            if not payload.get("has_more"):
                 return
             page += 1
 
@@ -137,4 +137,8 @@ class OrdersApiDataSource(DataSource):
         return schemas.ORDER_PAGES
 
     def reader(self, schema):
-        return OrdersApiReader(self.options)
+        return OrdersApiReader(self.options, self.client())
+
+    def client(self) -> Callable:
+        """The function that sends a request; it takes and returns what ``http_get`` does."""
+        return http_get

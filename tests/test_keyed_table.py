@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from larkspur import schemas
 from larkspur.plans import change_jobs, order_jobs, product_jobs
 from larkspur.plans.nightly import nightly_order_loads
-from larkspur.plans.order_load import order_store
+from larkspur.plans.order_load import OrderLoad, order_store
 from larkspur.sinks.keyed_table import KeyedTable
 from larkspur.sinks.publish import AuditError, unique_table_name
+from larkspur.sources import tables
 
 ORDER = "order_id long, customer_id long, status string, amount decimal(18,2), ordered_at timestamp, loaded_at timestamp"
 OLD = datetime(2025, 1, 1)
@@ -73,6 +74,17 @@ def test_lasting_tables_of_changes_and_products(spark, small_dir, tmp_path):
         assert once == rows(job(spark, small_dir, table=table, root=root).drop(*stamp)) == rows(job(spark, small_dir).drop(*stamp))
 
 
+def test_totals_are_counted_by_the_writes(spark, small_dir, tmp_path):
+    table = unique_table_name("totals")
+    metrics = []
+    for _ in range(2):
+        stored = spark.table(table) if metrics else tables.staged_orders(spark, small_dir)
+        metrics.append(OrderLoad(tables.order_pages(spark, small_dir), stored).metrics().first().asDict())
+        order_jobs.daily_order_load(spark, small_dir, table=table, root=str(tmp_path))
+    totals = [r.asDict() for r in spark.read.parquet(f"{tmp_path}/totals").orderBy("updated").collect()]
+    assert totals == [{k: m[k] for k in totals[0]} for m in metrics] and totals[0]["inserted"] and not totals[1]["inserted"]
+
+
 def plain_nights(attempts, staged):
     """The order table, dead letters and outcomes after all nights, one at a time, in plain Python."""
     table = {o[0]: list(o) for o in staged}
