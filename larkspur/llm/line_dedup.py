@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..runtime import stored
+
 PIECES = 3
 
 # A sentence ends at a mark after two characters or more, so initials and "U.S." don't end one.
@@ -26,13 +28,17 @@ def _pieces(text: Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``id``, ``pos`` and a 96-bit hash of every window that isn't blank."""
-    pieces = F.transform(_pieces(F.col("text")), lambda piece: F.trim(piece, F.lit(" \t\n")))
-    pieces = docs.select("id", pieces.alias("pieces")).filter(F.size("pieces") >= PIECES)
-    starts = F.sequence(F.lit(1), F.size("pieces") - PIECES + 1)
-    window = F.transform(starts, lambda at: F.struct(at.alias("pos"), F.slice("pieces", at, PIECES).alias("text")))
-    found = pieces.select("id", F.explode(window).alias("w")).filter(F.array_join("w.text", "") != "")
-    return found.select("id", "w.pos", F.xxhash64("w.text").alias("h1"), F.hash("w.text").alias("h2"))
+    """``id``, ``pos`` and a 96-bit hash of every window that isn't blank.
+
+    Texts are cut once: the hashes of their pieces are stored, and windows combine three of them.
+    """
+    pieces = F.transform(_pieces(F.col("text")), lambda piece: F.xxhash64(F.trim(piece, F.lit(" \t\n"))))
+    hashes = stored(docs.select("id", pieces.alias("a")).filter(F.size("a") >= PIECES), "piece-hashes")
+    following = [F.slice("a", i + 1, F.size("a") - PIECES + 1).alias(name) for i, name in enumerate("abc")]
+    windows = hashes.select("id", F.posexplode(F.arrays_zip(*following)).alias("at", "w"))
+    blank = F.xxhash64(F.lit(""))
+    windows = windows.filter((F.col("w.a") != blank) | (F.col("w.b") != blank) | (F.col("w.c") != blank))
+    return windows.select("id", (F.col("at") + 1).alias("pos"), F.xxhash64("w.a", "w.b", "w.c").alias("h1"), F.hash("w.a", "w.b", "w.c").alias("h2"))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,7 +53,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     windows = _windows(rows)
     first = F.min(F.struct("id", "pos")).alias("first")
-    repeated = windows.groupBy("h1", "h2").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Stored, so that the join can split a window with very many copies over tasks.
+    repeated = stored(windows.groupBy("h1", "h2").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated-windows")
     later = windows.join(repeated, ["h1", "h2"]).filter(~F.struct("id", "pos").eqNullSafe(F.col("first")))
     # A later copy that overlaps the first one begins after it.
     own = F.when(F.col("id").eqNullSafe(F.col("first.id")), F.col("first.pos") + PIECES).otherwise(0)
@@ -59,10 +66,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     starts = F.concat(F.col("cuts.start"), F.array(F.size("pieces") + 1))
     between = F.zip_with(ends, starts, lambda end, start: F.slice("pieces", end, F.greatest(F.lit(0), start - end)))
     joined = rows.join(cuts.withColumnRenamed("id", "cut_id"), F.col("id").eqNullSafe(F.col("cut_id")), "left")
-    kept = joined.withColumn("pieces", _pieces(F.col("text"))).withColumn("left", F.when(F.col("cuts").isNotNull(), F.flatten(between)))
+    cut = F.col("cuts").isNotNull()
+    kept = joined.withColumn("pieces", F.when(cut, _pieces(F.col("text")))).withColumn("left", F.when(cut, F.flatten(between)))
+    uncut = F.regexp_count(F.concat(F.lit("\n"), F.col("text")), F.lit(CUT))  # a piece starts at each place
     return kept.select(
         F.col("id").alias(id_col),
-        F.when(F.col("left").isNull(), F.col("text")).otherwise(F.regexp_replace(F.array_join("left", ""), r"\A[ \t\n]", "")).alias(text_col),
-        F.coalesce(F.size("pieces"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("pieces") - F.size("left"), F.lit(0)).alias("n_removed"),
+        F.when(cut, F.regexp_replace(F.array_join("left", ""), r"\A[ \t\n]", "")).otherwise(F.col("text")).alias(text_col),
+        F.when(cut, F.size("pieces")).otherwise(F.coalesce(uncut, F.lit(0))).alias("n_lines"),
+        F.when(cut, F.size("pieces") - F.size("left")).otherwise(0).alias("n_removed"),
     )
