@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -20,17 +21,18 @@ from .text import as_bytes, slices
 # License phrases, and the labels they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Short license notices in lower case without punctuation, and the labels they give.
+# Short license notices in lower case without punctuation, the label of each, and the words that name the
+# license.  Those must stand as they are: one letter more or less may name another license.
 NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "licensed under the gnu general public license": "gpl",
-    "redistribution and use in source and binary forms with or without modification": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under a creative commons attribution": "cc-by",
+    "released under the mit license": ("mit", "mit"),
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", ""),
+    "licensed under the apache license version 2 0": ("apache", "apache"),
+    "licensed under the gnu general public license": ("gpl", "general public"),
+    "redistribution and use in source and binary forms with or without modification": ("bsd", ""),
+    "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "by nc"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "by sa"),
+    "licensed under a creative commons attribution": ("cc-by", "creative commons attribution"),
 }
 LETTERS_PER_EDIT = 10
 
@@ -41,8 +43,9 @@ _WORDS = bytes(ord(chr(b).lower()) if b >= 0x80 or chr(b).isalnum() else 0x20 fo
 class Notice:
     """One notice: its exact parts with their places, and the pattern that allows edits."""
 
-    def __init__(self, text: str, label: str, letters_per_edit: int) -> None:
+    def __init__(self, text: str, label: str, name: str, letters_per_edit: int) -> None:
         self.text, self.label = text.encode(), label
+        self.name = b" %s " % name.encode() if name else b""
         self.edits = len(text) // letters_per_edit
         cuts = [len(text) * i // (self.edits + 1) for i in range(self.edits + 2)]
         self.seeds = [(self.text[a:b], a) for a, b in zip(cuts, cuts[1:])]
@@ -60,13 +63,27 @@ class Notice:
         done = 0
         for start, end in sorted(windows):
             if end > done and (match := self.pattern.search(text, max(start, done), min(end, len(text)))):
+                if self.name not in b" %s " % match.group():
+                    continue
                 done = match.end()
                 yield match.start(), match.end(), sum(match.fuzzy_counts)
 
 
 @lru_cache(maxsize=4)
-def _notices(notices: tuple[tuple[str, str], ...], letters_per_edit: int) -> list[Notice]:
-    return [Notice(text, label, letters_per_edit) for text, label in notices]
+def _notices(notices: tuple[tuple[str, tuple[str, str]], ...], letters_per_edit: int) -> list[Notice]:
+    return [Notice(text, label, name, letters_per_edit) for text, (label, name) in notices]
+
+
+def best_places(places: list[dict]) -> list[dict]:
+    """Of places that overlap, the one with the fewest edits; of those as good, the first."""
+    kept: list[dict] = []
+    for place in sorted(places, key=lambda p: (p["first_word"], p["end_word"])):
+        if kept and place["first_word"] < kept[-1]["end_word"]:
+            if place["edits"] < kept[-1]["edits"]:
+                kept[-1] = place
+        else:
+            kept.append(place)
+    return kept
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -74,13 +91,13 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def find_phrases(joined: bytes, phrases: Mapping[str, str]) -> list[tuple[int, str]]:
-    """Word number and label of each place; ``joined`` is the words with single blanks, and a blank at either end."""
+    """Offset and label of each place; ``joined`` is the words with single blanks, and a blank at either end."""
     found = []
     for phrase, label in phrases.items():
         needle = b" %s " % phrase.encode()
         at = joined.find(needle)
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
+            found.append((at, label))
             at = joined.find(needle, at + 1)
     return found
 
@@ -88,7 +105,7 @@ def find_phrases(joined: bytes, phrases: Mapping[str, str]) -> list[tuple[int, s
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    notices: Mapping[str, str] = NOTICES,
+    notices: Mapping[str, tuple[str, str]] = NOTICES,
     letters_per_edit: int = LETTERS_PER_EDIT,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -111,13 +128,15 @@ def scan_licenses(
                 words = words_of(text)
                 joined = b" %s " % b" ".join(words)
                 base = find_phrases(joined, known)
-                places, score = [], float(bool(base))
-                for notice in patterns:
-                    for start, end, edits in notice.find(joined):
-                        first = joined.count(b" ", 0, start + 1) - 1
-                        places.append({"label": notice.label, "first_word": first, "end_word": first + joined[start:end].strip().count(b" ") + 1, "edits": edits})
-                        score = max(score, 1 - edits / len(notice.text))
-                at = [word for word, _ in base]
+                near = [(notice, *place) for notice in patterns for place in notice.find(joined)]
+                blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20) if base or near else np.empty(0, np.int64)
+                at = np.searchsorted(blanks, [offset for offset, _ in base]).tolist()
+                places = []
+                for notice, start, end, edits in near:
+                    first, last = np.searchsorted(blanks, (start + 1, start + len(joined[start:end].rstrip()))).tolist()
+                    places.append({"label": notice.label, "first_word": first - 1, "end_word": last, "edits": edits, "score": 1 - edits / len(notice.text)})
+                places = best_places(places)
+                score = max([float(bool(base)), *(place.pop("score") for place in places)])
                 labels = {label for _, label in base}
                 rows.append({
                     "n_words": len(words), "n_base": len(base), "first_word": min(at, default=None), "last_word": max(at, default=None),
