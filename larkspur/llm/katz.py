@@ -118,14 +118,15 @@ def _most_frequent(table: DataFrame, most: int, *columns: str) -> list[np.ndarra
 def discounts(types: dict[int, int]) -> np.ndarray:
     """Good-Turing discounts for counts 0 to ``RELIABLE`` + 1, from how many sequences occur how often.
 
-    Where the counts are too few for the estimate, it is held between one half and one.
+    Where the counts are too few for an estimate between nothing and all, a count is halved.
     """
     n = [float(types.get(r, 0)) for r in range(RELIABLE + 2)]
     found = np.ones(RELIABLE + 2)
     tail = (RELIABLE + 1) * n[RELIABLE + 1] / n[1] if n[1] else 1.0
     for r in range(1, RELIABLE + 1):
         if n[r] and tail < 1:
-            found[r] = np.clip(((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail), 0.5, 1 - 1e-6)
+            share = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail)
+            found[r] = share if 0 < share < 1 else 0.5
     return found
 
 

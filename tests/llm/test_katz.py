@@ -5,11 +5,34 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.llm.katz import RELIABLE, TRACE, discounts, score_texts
+from larkspur.llm.katz import TRACE, discounts, score_texts
+
+RELIABLE = 5
+
+
+def plain_discounts(types):
+    """Katz's shares of counts 1 to 5 from ``types``, how many sequences occur how often; higher counts keep all."""
+    shares = {r: Fraction(1) for r in range(1, RELIABLE + 2)}
+    many = Fraction((RELIABLE + 1) * types.get(RELIABLE + 1, 0), types[1]) if types.get(1) else 1
+    for r in range(1, RELIABLE + 1):
+        if types.get(r) and many < 1:
+            turing = Fraction((r + 1) * types.get(r + 1, 0), types[r]) / r
+            share = (turing - many) / (1 - many)
+            shares[r] = share if 0 < share < 1 else Fraction(1, 2)
+    return {r: float(x) for r, x in shares.items()}
+
+
+def test_discounts_are_those_of_good_and_turing():
+    real = {1: 1_577_239, 2: 203_410, 3: 68_200, 4: 33_100, 5: 19_400, 6: 12_800}
+    assert discounts(real)[1:] == pytest.approx(list(plain_discounts(real).values()))
+    assert discounts(real)[1] < 0.3
+    for few in ({}, {1: 3}, {1: 1, 6: 9}, {2: 5, 3: 1}, {1: 5, 2: 9, 3: 1}):
+        assert discounts(few)[1:] == pytest.approx(list(plain_discounts(few).values()))
 
 
 def plain_model(texts):
@@ -23,7 +46,7 @@ def plain_model(texts):
     for k in (2, 3):
         for words in counts[k]:
             after[words[:-1]].append(words)
-    shares = {k: discounts(Counter(counts[k].values())) for k in (2, 3)}
+    shares = {k: plain_discounts(Counter(counts[k].values())) for k in (2, 3)}
 
     def held(words):
         n = counts[len(words)][words]
