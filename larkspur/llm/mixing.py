@@ -4,8 +4,9 @@ gives a wanted number of words.
 Targets share all words by weight, but no source gives more than ``max_repeats`` times what it
 has; what it cannot give goes to the others.  Within a source every document is taken as often
 as the target holds the source in full.  The words still missing are fitted by length: documents
-are counted by their exact length, a proportional number of each length is taken, and a
-bounded-knapsack search over the lengths left finds a set that fills the rest.  Which documents
+are counted by their exact length and a proportional number of each length is taken, from the longest
+on, with what doesn't make a whole document left to the shorter ones.  So the words of two documents
+remain at most, and a bounded-knapsack search over the documents left finds a set that fills them.  Which documents
 of a length are taken is decided by a seeded hash.
 """
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from ..runtime import stored
 from .text import WORD
 
-KNAPSACK_WORDS = 50_000  # what may be left for the search; above it, large documents are taken first
 HASH_PARTS = 1024  # parts that documents of one source and length are ranked in
 
 
@@ -55,16 +55,15 @@ def fit_lengths(sizes: Sequence[int], counts: Sequence[int], target: float) -> l
         return [(0, 0)] * len(sizes)
     copies = int(target // total)
     rest = round(target) - copies * total
-    more = {s: n * rest // total for s, n in zip(sizes, counts)}
-    rest -= sum(s * n for s, n in more.items())
-    left = {s: n - more[s] for s, n in zip(sizes, counts) if s}
-    for size in sorted(left, reverse=True):
-        if rest <= KNAPSACK_WORDS:
-            break
-        take = min(left[size], rest // size)
-        more[size] += take
-        left[size] -= take
-        rest -= take * size
+    # The longest document's words are held back, so that the search has something to choose from.
+    wanted, due, more, left = rest, -total * max(s for s, n in zip(sizes, counts) if n), {}, {}
+    for size, n in sorted(zip(sizes, counts), reverse=True):
+        due += size * n * wanted  # words times ``total``, which keeps them whole
+        more[size] = max(0, min(n, due // (size * total))) if size else 0
+        due -= size * more[size] * total
+        rest -= size * more[size]
+        if size:
+            left[size] = n - more[size]
     order = sorted(left, reverse=True)
     for size, n in subset_sum(order, [left[s] for s in order], max(0, rest)).items():
         more[size] += n

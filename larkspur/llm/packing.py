@@ -17,7 +17,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,8 @@ from .text import as_bytes, slices
 from .tokens import piece_encoder
 
 GROUP_PIECES = 20_000
-STEPS = 2_000  # times that the search of a group may go back before the incumbent is kept
-FILLINGS = 8  # alternatives for one sequence
-TRIES = 200  # partial fillings looked at for one sequence
+STEPS = 2_000  # times that the search of a group may go back or look further before the incumbent is kept
+LOOK = 200  # partial fillings that are looked at before the best of them is tried
 
 
 def token_pieces(
@@ -80,31 +79,35 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(left: list[int], counts: dict[int, int], room: int, waste: int) -> list[list[int]]:
-    """Undominated fillings of ``room`` that waste at most ``waste``, least waste first.
+def _fillings(left: list[int], counts: dict[int, int], room: int, waste: int, further: Callable[[], bool]) -> Iterator[list[int]]:
+    """All undominated fillings of ``room`` that waste at most ``waste``, by and by.
 
+    Those found in one look come least waste first; ``further`` says whether to look again.
     ``left`` has the sizes that remain, ascending, and ``counts`` how often.  A filling is
     dominated if one more piece fits, or if one of its pieces can give way to a larger unused one.
     """
-    found: list[tuple[int, list[int]]] = []
     stack = [([], room, room)]
-    for _ in range(TRIES):
-        if not stack or len(found) >= FILLINGS:
-            break
-        chosen, free, top = stack.pop()
-        at = bisect_right(left, min(free, top)) - 1
-        while at >= 0 and counts[left[at]] <= chosen.count(left[at]):
-            at -= 1
-        if at >= 0:
-            size = left[at]
-            if at:
-                stack.append((chosen, free, size - 1))  # without this size, tried later
-            stack.append(([*chosen, size], free - size, size))
-        elif free <= waste and not any(_larger(left, counts, chosen, size, free) for size in set(chosen)) and not _fits(left, counts, chosen, free):
-            found.append((free, chosen))
-            if not free:
+    while stack:
+        found: list[tuple[int, list[int]]] = []
+        for _ in range(LOOK):
+            if not stack:
                 break
-    return [chosen for _, chosen in sorted(found, key=lambda f: (f[0], len(f[1])))]
+            chosen, free, top = stack.pop()
+            at = bisect_right(left, min(free, top)) - 1
+            while at >= 0 and counts[left[at]] <= chosen.count(left[at]):
+                at -= 1
+            if at >= 0:
+                size = left[at]
+                if at:
+                    stack.append((chosen, free, size - 1))  # without this size, tried later
+                stack.append(([*chosen, size], free - size, size))
+            elif free <= waste and not any(_larger(left, counts, chosen, size, free) for size in set(chosen)) and not _fits(left, counts, chosen, free):
+                found.append((free, chosen))
+                if not free:
+                    break
+        yield from (chosen for _, chosen in sorted(found, key=lambda f: (f[0], len(f[1]))))
+        if not further():
+            return
 
 
 def _fits(left: list[int], counts: dict[int, int], chosen: list[int], free: int, above: int = 0) -> bool:
@@ -131,7 +134,7 @@ def bin_completion(sizes: list[int], capacity: int, steps: int = STEPS) -> list[
 
 
 def _search(order: list[int], capacity: int, allowed: int, steps: int) -> list[list[int]] | None:
-    """A packing that wastes at most ``allowed`` in all, by depth-first search, or None."""
+    """A packing that wastes at most ``allowed`` in all, by depth-first search, or None if there is none or ``steps`` run out."""
     counts = Counter(order)
     left = sorted(counts)
 
@@ -145,16 +148,20 @@ def _search(order: list[int], capacity: int, allowed: int, steps: int) -> list[l
         if counts[size] == 1:
             insort(left, size)
 
+    def further() -> bool:
+        nonlocal steps
+        steps -= 1
+        return steps >= 0
+
     # One entry for each bin: its largest piece, the fillings still to try, the one in use.
     bins: list[tuple[int, Iterator[list[int]], list[int]]] = []
     while left:
         largest = left[-1]
         take(largest)
-        options = iter(_fillings(left, counts, capacity - largest, allowed))
+        options = _fillings(left, counts, capacity - largest, allowed, further)
         while (filling := next(options, None)) is None:  # go back to the last bin with a choice
             put_back(largest)
-            steps -= 1
-            if not bins or steps < 0:
+            if not bins or not further():
                 return None
             largest, options, used = bins.pop()
             allowed += capacity - largest - sum(used)
