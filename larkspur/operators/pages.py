@@ -210,16 +210,19 @@ class FeedWalk:
 
     ``pages`` (classified, persisted), ``walk`` (per feed day) and ``records`` (of
     complete feed days) are lazily built DataFrames over one resolution of attempts.
-    ``run`` names columns that tell loads apart; each walks its feed days on its own.
+    ``run`` names columns that tell loads apart; each walks its feed days on its own.  Reports
+    that need no records leave ``bodies`` out, so only facts about pages are kept.
     """
 
-    def __init__(self, attempts: DataFrame, run: tuple[str, ...] = ()):
+    def __init__(self, attempts: DataFrame, run: tuple[str, ...] = (), bodies: bool = True):
         # Of keys that an object repeats the last counts, as in most JSON readers.
         attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.day_key = [*run, *DAY_KEY]
-        self.pages = persist(classify_pages(resolve_pages(attempts, run)))
+        classified = classify_pages(resolve_pages(attempts, run))
+        self.pages = persist(classified if bodies else classified.drop("body"))
         self.walk = persist(walk_days(self.pages, run))
-        self.records = unnest_records(emitted_pages(self.pages, self.walk, run), run)
+        if bodies:
+            self.records = unnest_records(emitted_pages(self.pages, self.walk, run), run)
 
     def complete_days(self) -> DataFrame:
         return self.walk.filter(F.col("status") == COMPLETE).select(*self.day_key)
@@ -249,7 +252,7 @@ def page_unnest(attempts: DataFrame) -> DataFrame:
 
 def day_completeness(attempts: DataFrame) -> DataFrame:
     """Per landed feed day: complete or why not, pages landed and the stop page."""
-    return FeedWalk(attempts).walk
+    return FeedWalk(attempts, bodies=False).walk
 
 
 def received_counts(feed: FeedWalk) -> DataFrame:
@@ -260,7 +263,7 @@ def received_counts(feed: FeedWalk) -> DataFrame:
 
 def page_row_counts(attempts: DataFrame) -> DataFrame:
     """The number of records in each page the walk emits from, on complete days."""
-    fw = FeedWalk(attempts)
+    fw = FeedWalk(attempts, bodies=False)
     return emitted_pages(fw.pages, fw.walk).select(*PAGE_KEY, F.col("rows").cast("int"))
 
 

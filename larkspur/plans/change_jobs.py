@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..functions.timecols import timestamp_literal
-from ..operators import cdc, runs, status_flow
+from ..operators import backlog, cdc, runs, status_flow
 from ..runtime import new_work_dir
 from ..sinks.keyed_table import KeyedTable
 from ..sinks.publish import unique_table_name
@@ -52,6 +52,10 @@ def order_status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_flow.order_status_flow(tables.order_changes(spark, tables_dir))
 
 
+def daily_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog.daily_order_backlog(tables.order_changes(spark, tables_dir))
+
+
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_summary(tables.load_runs(spark, tables_dir))
 

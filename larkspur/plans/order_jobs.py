@@ -12,17 +12,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from .. import schemas
 from ..functions.strict_json import strict_json
 from ..functions.timecols import timestamp_literal
-from ..operators import batches, feed_reports, followup, item_lines, order_models, pages, quality, validate
+from ..operators import batches, currency, feed_reports, followup, item_lines, order_models, pages, quality, validate
 from ..operators.merge import collapse_duplicate_keys
+from ..operators.merge import upsert_orders as upsert_orders_into
 from ..runtime import new_work_dir, persist, stored
 from ..sinks.dead_letters import append_dead_letters, read_dead_letters
+from ..sinks.keyed_table import KeyedTable
 from ..sinks.publish import table_exists, unique_table_name
 from ..sources import tables
 from ..streaming.state import read_if_present
-from .order_load import DEFAULT_RUN_TS, LOAD_TOTALS, OrderLoad, order_store, restrict_days
+from .order_load import DEFAULT_RUN_TS, LOAD_TOTALS, ORDER_REQUIRED, OrderLoad, order_store, restrict_days
 
 DEFAULT_DAY = "2026-08-14"
 
@@ -381,7 +385,7 @@ def customer_change_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_volume_check(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
     """Feed days with far fewer or more records than usual; counts pages, so no record is typed."""
-    return feed_reports.feed_volume_check(pages.received_counts(pages.FeedWalk(_attempts(spark, tables_dir))), factor)
+    return feed_reports.feed_volume_check(pages.received_counts(pages.FeedWalk(_attempts(spark, tables_dir), bodies=False)), factor)
 
 
 def dead_letter_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,6 +401,27 @@ def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_lines.order_item_lines(validate.passing_valid(split, verdicts))
 
 
+def order_currency_backfill(
+    spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS, table: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Publish the order table with the column ``currency``, filled from the feed for past orders too.
+
+    With ``table`` and ``root``, the lasting order table gets the column and keeps its other values.
+    """
+    feed = pages.FeedWalk(_attempts(spark, tables_dir))
+    records = feed.records.withColumn("currency", currency.sent_currency(F.col("rec")))
+    split = persist(validate.split_valid(validate.typed_orders(records)))
+    passing = validate.passing_valid(split, validate.reject_ratio_gate(validate.validation_counts(split, feed.complete_days())))
+    schema = StructType([*schemas.ORDERS, StructField("currency", StringType())])
+    name, folder = table or unique_table_name("orders"), root or new_work_dir(spark, "order-currency")
+    store = KeyedTable(spark, name, folder, "order_id", schema, ORDER_REQUIRED)
+    if store.exists():
+        orders = store.read().select(*schemas.ORDERS.fieldNames())
+    else:
+        orders = upsert_orders_into(tables.staged_orders(spark, tables_dir), passing, timestamp_literal(run_ts))
+    return store.replace(currency.with_currency(orders, passing))
+
+
 # --- models over the loaded table ---------------------------------------------------
 
 

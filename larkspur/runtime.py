@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +38,30 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what ``stored`` writes meanwhile, but for tables to ``keep``."""
+    made: list[str] = []
+    _temporary.append(made)
+    try:
+        yield
+    finally:
+        _temporary.remove(made)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write the frame to a new table in the shared folder and read it back.
 
     What follows then depends on files that every executor reaches, not on lineage.
     """
     path = new_work_dir(df.sparkSession, label)
+    if _temporary and not keep:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

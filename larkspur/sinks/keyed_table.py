@@ -74,14 +74,23 @@ class KeyedTable:
     def replace(self, rows: DataFrame, touched: list[int] | None = None) -> DataFrame:
         """Publish ``rows`` as all there is in the ``touched`` buckets, by default in the whole table.
 
-        Returns the published table.  It stays as it was if the audit or any earlier step fails.
+        Columns that the published table has beside ``schema`` keep their values.  Returns the
+        published table.  It stays as it was if the audit or any earlier step fails.
         """
         if touched == []:
             return self.read()
         spark, version = self.spark, os.path.join(self.root, "versions", uuid.uuid4().hex)
-        typed = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema), bucket_of(self.key, self.buckets, self.span).alias(BUCKET))
+        own, others = set(self.schema.fieldNames()), []
+        if self.exists():
+            others = [f for f in self.read().schema if f.name not in own]
+        if others:
+            now = spark.table(self._parts())
+            now = now if touched is None else now.filter(F.col(BUCKET).isin(touched))
+            rows = rows.join(now.select(self.key, *(f.name for f in others)), self.key, "left")
+        schema = StructType([*self.schema, *others])
+        typed = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema), bucket_of(self.key, self.buckets, self.span).alias(BUCKET))
         typed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(version)
-        with_bucket = StructType([*self.schema]).add(BUCKET, IntegerType())
+        with_bucket = StructType([*schema]).add(BUCKET, IntegerType())
         written = spark.read.schema(with_bucket).parquet(version)
         problems = {k: v for k, v in audit_table(written, [self.key], self.required).items() if k != "rows" and v}
         if problems:
@@ -98,6 +107,6 @@ class KeyedTable:
         spark.sql(f"CREATE TABLE {parts} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION {quoted(version)}")
         if places:
             spark.sql(f"ALTER TABLE {parts} ADD " + " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION {quoted(path)}" for b, path in sorted(places.items())))
-        names = ", ".join(f"`{name}`" for name in self.schema.fieldNames())
+        names = ", ".join(f"`{name}`" for name in schema.fieldNames())
         spark.sql(f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES ('{PARTS}' = '{parts}') AS SELECT {names} FROM {parts}")
         return self.read()

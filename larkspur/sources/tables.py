@@ -20,6 +20,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "order_changes": schemas.ORDER_CHANGES,
     "stored_products": schemas.STORED_PRODUCTS,
     "product_feed": schemas.PRODUCT_FEED,
+    "events": schemas.EVENTS,
 }
 
 
@@ -55,3 +56,7 @@ def stored_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_feed")
+
+
+def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "events")
