@@ -17,7 +17,7 @@ from larkspur.llm.mixing import mix_sources
 from larkspur.llm.packing import pack, token_pieces
 from larkspur.llm.simhash import near_duplicates
 from larkspur.llm.toxicity import drop_toxic, fit_toxicity
-from larkspur.runtime import stored
+from larkspur.runtime import stored, temporary_tables
 
 
 ROW, KEY = "stage_row", "stage_key"
@@ -82,8 +82,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder of tables."""
+    """Apply all stages to the table ``documents`` of a folder of tables; only the result stays in the shared folder."""
     docs = jobs.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}", keep=name == STAGES[-1][0])
     return docs
