@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-class _Number(str):
+class Number(str):
     """A number with the digits it was sent with."""
 
 
-def _text(value) -> str:
+def json_text(value) -> str:
+    """A value read with its numbers as ``Number``, as JSON."""
     if isinstance(value, dict):
-        return "{" + ", ".join(f"{json.dumps(k)}: {_text(v)}" for k, v in value.items()) + "}"
+        return "{" + ", ".join(f"{json.dumps(k)}: {json_text(v)}" for k, v in value.items()) + "}"
     if isinstance(value, list):
-        return "[" + ", ".join(map(_text, value)) + "]"
-    return str(value) if isinstance(value, _Number) else json.dumps(value)
+        return "[" + ", ".join(map(json_text, value)) + "]"
+    return str(value) if isinstance(value, Number) else json.dumps(value)
 
 
 def strict_text(body: str | None) -> str | None:
@@ -32,7 +33,7 @@ def strict_text(body: str | None) -> str | None:
     if body is None:
         return None
     try:
-        return _text(json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=str))
+        return json_text(json.loads(body, parse_int=Number, parse_float=Number, parse_constant=str))
     except (ValueError, RecursionError):
         return None
 

@@ -284,6 +284,24 @@ def order_backfill(
     return _run(load, spark, "order-backfill", table, root)[1]
 
 
+def dead_letter_reload(
+    spark: SparkSession,
+    tables_dir: str,
+    corrections: DataFrame,
+    run_ts: str = DEFAULT_RUN_TS,
+    table: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Load every landed day again with rejected records corrected; return the published order table.
+
+    ``corrections`` (``feed_id, day, page, pos, record``) replace the records at their places, if those
+    were rejected, and feed days are gated anew.  Landed pages and earlier dead letters stay;
+    what is still rejected is appended to them.
+    """
+    load = OrderLoad(_attempts(spark, tables_dir), _stored(spark, tables_dir, table), run_ts, corrections=corrections)
+    return _run(load, spark, "dead-letter-reload", table, root)[1]
+
+
 def pending_days(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Landed feed days whose load never settled, with the reason."""
     landed = attempts.select(*pages.DAY_KEY).distinct()

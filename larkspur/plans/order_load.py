@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.timecols import timestamp_literal
+from ..operators.corrections import with_corrections
 from ..operators.merge import as_order_table, upsert_orders_detail
 from ..operators.pages import COMPLETE, FeedWalk
 from ..operators.validate import (
@@ -60,7 +61,8 @@ class OrderLoad:
     """One run of the order load over ``attempts`` onto ``stored``.
 
     Several runs are loaded at once if ``run`` names the columns that tell their attempts apart
-    and ``run_ts`` is the column with their stamps: later stamps are then applied later.
+    and ``run_ts`` is the column with their stamps: later stamps are then applied later.  ``columns``
+    are kept with each record beside the order fields, ``corrections`` replace rejected records.
     """
 
     def __init__(
@@ -70,10 +72,13 @@ class OrderLoad:
         run_ts: Column | str = DEFAULT_RUN_TS,
         reject_all_invalid: bool = False,
         run: tuple[str, ...] = (),
+        columns: dict[str, Column] | None = None,
+        corrections: DataFrame | None = None,
     ):
         self.run_ts = timestamp_literal(run_ts) if isinstance(run_ts, str) else run_ts
         self.feed = FeedWalk(attempts, run)
-        self.split = persist(split_valid(typed_orders(self.feed.records)))
+        self.judged = persist(split_valid(typed_orders(self.feed.records.withColumns(columns or {}))))
+        self.split = self.judged if corrections is None else with_corrections(self.judged, corrections)
         self.counts = validation_counts(self.split, self.feed.complete_days())
         self.verdicts = persist(reject_ratio_gate(self.counts, reject_all_invalid))
         self.passing = passing_valid(self.split, self.verdicts)
@@ -82,7 +87,7 @@ class OrderLoad:
 
     def release(self) -> None:
         """Free what the load keeps on executors, once its outputs are written."""
-        for frame in (self.verdicts, self.split, self.feed.walk, self.feed.pages):
+        for frame in (self.verdicts, self.judged, self.feed.walk, self.feed.pages):
             frame.unpersist()
 
     def order_table(self) -> DataFrame:
@@ -148,7 +153,9 @@ class OrderLoad:
         merged = self.merged if touched is None else upsert_orders_detail(table.read(touched), self.passing, self.run_ts)
         written, sent, known = Observation(), F.col("stamped"), F.col("was_stored")
         counts = [F.count_if(sent).alias("keys_written"), F.count_if(sent & ~known).alias("inserted"), F.count_if(sent & known).alias("updated")]
-        table.replace(as_order_table(merged.observe(written, *counts)), touched)
+        published = table.replace(as_order_table(merged.observe(written, *counts)), touched)
+        if touched is None and published.isEmpty():  # plans over no rows are cut short and count nothing
+            return {"keys_written": 0, "inserted": 0, "updated": 0}
         return written.get
 
     def run(self, table: KeyedTable, dead_letter_path: str | None) -> DataFrame:
@@ -162,6 +169,6 @@ class OrderLoad:
             read, valid = Observation(), F.col("valid")
             counts = [F.count("*").alias("received"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("rejected")]
             append_dead_letters(self.dead_letters(self.split.observe(read, *counts)), dead_letter_path)
-            self.totals |= read.get
+            self.totals |= {"received": 0, "valid": 0, "rejected": 0} if self.judged.isEmpty() else read.get
         self.totals |= self.upsert_into(table)
         return self.report()

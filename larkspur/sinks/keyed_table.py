@@ -49,8 +49,8 @@ class KeyedTable:
     def exists(self) -> bool:
         return table_exists(self.spark, self.name)
 
-    def _parts(self) -> str:
-        """The partitioned table that readers see now."""
+    def version(self) -> str:
+        """The name of the partitioned table that readers see now; it never changes."""
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{PARTS}')").first()["value"]
 
     def touched(self, rows: DataFrame) -> list[int]:
@@ -60,7 +60,7 @@ class KeyedTable:
         """The table, or those of its buckets that are ``touched``; other files are not read."""
         if touched is None:
             return self.spark.table(self.name)
-        return self.spark.table(self._parts()).filter(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
+        return self.spark.table(self.version()).filter(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
 
     def _locations(self, parts: str) -> dict[int, str]:
         """Where each bucket of a partitioned table lies."""
@@ -84,7 +84,7 @@ class KeyedTable:
         if self.exists():
             others = [f for f in self.read().schema if f.name not in own]
         if others:
-            now = spark.table(self._parts())
+            now = spark.table(self.version())
             now = now if touched is None else now.filter(F.col(BUCKET).isin(touched))
             rows = rows.join(now.select(self.key, *(f.name for f in others)), self.key, "left")
         schema = StructType([*self.schema, *others])
@@ -100,7 +100,7 @@ class KeyedTable:
         if stray:
             raise AuditError(f"table {self.name} not published, rows lie in other buckets: {sorted(stray)}")
 
-        places = {} if touched is None or not self.exists() else self._locations(self._parts())
+        places = {} if touched is None or not self.exists() else self._locations(self.version())
         places = {b: path for b, path in places.items() if b not in touched} | {b: f"{version}/{BUCKET}={b}" for b in filled}
         parts = f"{self.name}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_bucket)

@@ -44,10 +44,10 @@ def test_small_load_leaves_other_buckets_alone(spark, tmp_path):
     pages = spark.createDataFrame([attempt(1, [record(10_000), record(10_007)], datetime(2025, 3, 2))], schemas.ORDER_PAGES)
     pages.write.parquet(f"{folder}/order_pages.parquet")
     first = order_jobs.atomic_publish(spark, folder, table=table, root=root)
-    before, reader = files(spark.table(order_store(spark, table, root)._parts())), first
+    before, reader = files(spark.table(order_store(spark, table, root).version())), first
     spark.createDataFrame([attempt(2, [record(30_000, 5, "sent")], datetime(2025, 3, 3))], schemas.ORDER_PAGES).write.mode("append").parquet(f"{folder}/order_pages.parquet")
     order_jobs.daily_order_load(spark, folder, "2026-01-01T00:00:00Z", ["2025-03-02"], table, root)
-    after = files(spark.table(order_store(spark, table, root)._parts()))
+    after = files(spark.table(order_store(spark, table, root).version()))
     assert len(before) == 20 and len(before & after) == 19 and len(after) == 20
     now = {r["order_id"]: r for r in spark.table(table).collect()}
     assert (now[30_000]["customer_id"], now[30_000]["status"], now[30_000]["loaded_at"]) == (9, "sent", datetime(2026, 1, 1))
