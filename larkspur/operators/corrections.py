@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import persist
+from ..runtime import stored
 from .pages import RECORD_KEY
 from .validate import ORDER_FIELDS, split_valid, typed_orders
 
@@ -22,7 +22,7 @@ def with_corrections(split: DataFrame, corrections: DataFrame) -> DataFrame:
     rejected = split.filter(~F.col("valid"))
     places = rejected.select(*(c for c in split.columns if c not in judged)).join(single, RECORD_KEY)
     rec = F.explode(F.array(F.try_parse_json("_sent"))).alias("rec")  # parsed once, not in each of the rules
-    # Kept, so that filters on the verdict don't repeat the rules behind it.
-    again = persist(split_valid(typed_orders(places.select("*", rec).drop("_sent"))))
+    # Written, so that later plans hold the verdicts and not the rules behind them.
+    again = stored(split_valid(typed_orders(places.select("*", rec).drop("_sent"))), "corrected")
     left = rejected.join(single, RECORD_KEY, "left_anti")
     return split.filter("valid").unionByName(left).unionByName(again)
