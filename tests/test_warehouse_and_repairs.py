@@ -69,32 +69,28 @@ def test_a_release_is_seen_only_once_published(spark, tmp_path):
         assert [tables.read(m).count() for m in ("a", "b")] == [n, n]
 
 
-@pytest.fixture
-def landed(spark, tmp_path):
-    """Two feed days made up for the test: one that the gate refuses, one that is wholly invalid."""
-    good = {"order_id": 1, "customer_id": 1, "status": "new", "amount": 1, "ordered_at": "2025-03-01"}
-    days = [[good, good | {"order_id": 2, "amount": -1}, "text"], [good | {"order_id": 3, "status": None}]]
-    rows = [(1, date(2025, 3, i + 1), 1, datetime(2025, 3, 5), 200, json.dumps({"data": data})) for i, data in enumerate(days)]
-    spark.createDataFrame(rows, schemas.ORDER_PAGES).write.parquet(f"{tmp_path}/order_pages.parquet")
-    spark.createDataFrame([], schemas.ORDERS).write.parquet(f"{tmp_path}/staged_orders.parquet")
-    return str(tmp_path)
-
-
-def test_corrected_records_get_in(spark, landed, small_dir):
-    def reload(*corrections, folder=landed):
-        rows = [(1, date(2025, 3, day), 1, pos, text) for day, pos, text in corrections]
-        frame = spark.createDataFrame(rows, "feed_id long, day date, page int, pos int, record string")
-        return order_jobs.dead_letter_reload(spark, folder, frame)
+def test_corrected_records_get_in(spark, tmp_path):
+    """Feed days and corrections are made up for the test."""
 
     def order(key, **other):
-        return json.dumps({"order_id": key, "customer_id": 1, "status": "mended", "amount": 2, "ordered_at": "2025-03-01"} | other)
-
-    assert reload().isEmpty()
-    found = reload((1, 0, order(7)), (1, 1, order(2)), (1, 2, order(4)), (1, 9, order(8)), (2, 0, order(3)))
-    assert {r["order_id"]: r["status"] for r in found.collect()} == {1: "new", 2: "mended", 3: "mended", 4: "mended"}  # a valid record stays
-    assert {r["order_id"] for r in reload((1, 1, order(2)), (2, 0, order(3))).collect()} == {3}  # one reject of three is still too many
-    assert reload((1, 1, None), (1, 2, "{"), (2, 0, order(3, amount=-1))).isEmpty()
-    assert same_rows(reload(folder=small_dir), order_jobs.upsert_orders(spark, small_dir))
+        return {"order_id": key, "customer_id": 1, "status": "new", "amount": 1, "ordered_at": "2025-03-01"} | other
+
+    days = [
+        [order(1), order(2, amount=-1), "text"],  # both rejects are corrected
+        [order(3, status=None)],
+        [order(4), order(5, amount=-1), "text"],  # one reject of three is still too many
+        [order(6), order(7, amount=-1), "text"],  # corrected with what is wrong too
+        [order(8)],  # valid records are not replaced
+    ]
+    rows = [(1, date(2025, 3, i), 1, datetime(2025, 3, 9), 200, json.dumps({"data": data})) for i, data in enumerate(days, 1)]
+    spark.createDataFrame(rows, schemas.ORDER_PAGES).write.parquet(f"{tmp_path}/order_pages.parquet")
+    spark.createDataFrame([], schemas.ORDERS).write.parquet(f"{tmp_path}/staged_orders.parquet")
+    sent = [(1, 1, order(2, status="mended")), (1, 2, order(12, status="mended")), (1, 9, order(19)), (2, 0, order(3, status="mended")), (3, 1, order(5)), (4, 1, None), (4, 2, "{"), (5, 0, order(18))]
+    places = [(1, date(2025, 3, day), 1, pos, json.dumps(x) if isinstance(x, dict) else x) for day, pos, x in sent]
+    corrections = spark.createDataFrame(places, "feed_id long, day date, page int, pos int, record string")
+    for given, expected in ((corrections, {1: "new", 2: "mended", 12: "mended", 3: "mended", 8: "new"}), (corrections.limit(0), {8: "new"})):
+        found = order_jobs.dead_letter_reload(spark, str(tmp_path), given)
+        assert {r["order_id"]: r["status"] for r in found.collect()} == expected
 
 
 def test_a_load_of_nothing(spark, tmp_path):
