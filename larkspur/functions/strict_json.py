@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -38,6 +37,5 @@ def strict_text(body: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf(StringType())
-def strict_json(bodies: pd.Series) -> pd.Series:
-    return bodies.map(strict_text)
+# Not by Arrow, whose batches of thousands of pages take hundreds of megabytes; these have a hundred rows.
+strict_json = F.udf(strict_text, StringType(), useArrow=False)

@@ -23,6 +23,12 @@ DAY = date(2025, 3, 1)
 RECORD = "feed_id long, day date, page int, pos int, order_id long, valid boolean, error string"
 
 
+def test_pages_are_decoded_in_small_batches(spark):
+    """Arrow batches would hold thousands of pages at once."""
+    plan = spark.createDataFrame([("{}",)], "body string").select(strict_json("body"))._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_pages_become_strict_json(spark):
     bodies = {
         '{"a": 1, "b": {"c": 1, "c": 2}, "\\u0061": 12345678901234567890123.450}': '{"a": 12345678901234567890123.450, "b": {"c": 2}}',
