@@ -7,10 +7,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +53,8 @@ def forget_in_pages(attempts: DataFrame, customers: Collection[int]) -> DataFram
     """Landed attempts, row for row, without the customers."""
     listed = frozenset(customers)
 
-    @F.pandas_udf("string")
-    def forget(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in bodies:
-            yield batch.map(lambda body: forget_in_body(body, listed))
-
+    # Not by Arrow, whose batches of thousands of pages take hundreds of megabytes; these have a hundred rows.
+    forget = F.udf(lambda body: forget_in_body(body, listed), "string", useArrow=False)
     return attempts.withColumn("body", forget("body"))
 
 

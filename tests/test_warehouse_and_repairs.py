@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import brute
 from larkspur import schemas
 from larkspur.operators import warehouse
-from larkspur.operators.forget import forget_in_body
+from larkspur.operators.forget import forget_in_body, forget_in_pages
 from larkspur.operators.pages import FeedWalk
 from larkspur.operators.validate import split_valid, typed_orders, validation_counts
 from larkspur.plans import order_jobs
@@ -114,6 +114,12 @@ def test_forgotten_customers_in_one_page():
         assert forget_in_body(body, {7}) == body
 
 
+def test_pages_are_searched_in_small_batches(spark):
+    """Arrow batches would hold thousands of pages at once."""
+    plan = forget_in_pages(spark.createDataFrame([("{}",)], "body string"), {7})._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_customers_are_forgotten_everywhere(spark, folder, request):
     path, name = request.getfixturevalue(folder), unique_table_name("kept")
