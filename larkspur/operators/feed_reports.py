@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from ..functions.json_values import INTEGRAL_TYPES
 from ..functions.timecols import seconds_between, utc_date
+from ..runtime import persist
 from .merge import load_order
 from .pages import DAY_KEY, emitted_pages, page_data
 from .validate import ORDER_FIELDS
@@ -79,12 +80,12 @@ def customer_heavy_hitters(valid: DataFrame, min_share: float = 0.01) -> DataFra
     """Customers with at least ``min_share`` of all valid records, with their share.
 
     Counts are exact: a keyed count with map-side combining handles a customer holding
-    a large share without skew, and the total is one scalar.
+    a large share without skew.  Records are read once, and only the counts are kept for the total.
     """
-    total = valid.count()
-    if total == 0:
+    per_customer = persist(valid.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
+    total = per_customer.agg(F.sum("n")).first()[0]
+    if not total:
         return valid.sparkSession.createDataFrame([], "customer_id bigint, est_share double")
-    per_customer = valid.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     return per_customer.filter(F.col("n") >= F.lit(min_share * total)).select(
         "customer_id", (F.col("n") / F.lit(float(total))).alias("est_share")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -75,6 +76,14 @@ def test_field_rules(spark, record, field, value, errors):
     assert list(row.errors) == errors
 
 
+def test_only_numbers_are_read_as_numbers(spark):
+    """Each text that is read as a number, and isn't one, raises an error inside, which is slow."""
+    records = spark.createDataFrame([(0, json.dumps(BASE))], "pos int, t string").select("pos", F.parse_json("t").alias("rec"))
+    plan = validate.typed_orders(records)._jdf.queryExecution().optimizedPlan().toString()
+    reading = r"try_variant_get\([^ ]+, \$, (DecimalType|DoubleType|LongType)"
+    assert re.search(f"THEN {reading}", plan) and not re.search(f", {reading}", plan)
+
+
 def test_non_objects_are_one_reject(spark):
     rows = _typed(spark, ["5", "null", "[1,2]", '"order"'])
     for r in rows.values():
