@@ -130,3 +130,14 @@ def test_batches_from_counts(spark):
     )
     got = sorted((r.feed_id, r.batch, r.rows, r.running_total) for r in batch_progress(counts, 1000).collect())
     assert got == [(1, 1, 1000, 1000), (1, 2, 1000, 2000), (1, 3, 500, 2500), (2, 1, 1000, 1000)]
+
+
+def test_copies_of_an_attempt_are_told_without_sorting_bodies(spark, capsys):
+    day, at = date(2026, 8, 1), datetime(2026, 8, 2)
+    # Attempts made up for this test: a copy, two bodies fetched at one time, and two failures, one without a status.
+    sent = [(200, "a"), (200, "a"), (200, "b"), (500, None), (500, None), (None, "c")]
+    rows = [(day, 1, at, status, 1, body) for status, body in sent]
+    found = pages.resolve_pages(spark.createDataFrame(rows, "day date, feed_id long, fetched_at timestamp, http_status int, page int, body string"))
+    assert [(r.attempts, r.failed, r.has_ok, r.body) for r in found.collect()] == [(4, 2, True, "b")]
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
