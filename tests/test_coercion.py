@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators import validate
+from larkspur import schemas
+from larkspur.operators import pages, validate
 
 BASE = {"order_id": 1, "customer_id": 7, "status": "paid", "amount": "19.99",
         "ordered_at": "2026-08-16T10:00:00Z"}
@@ -65,6 +66,15 @@ CASES = [
     (_with(ordered_at="10:00:00"), "ordered_at", None, ["ordered_at:invalid"]),
     (_with(ordered_at="2026-02-30"), "ordered_at", None, ["ordered_at:invalid"]),
     (_with(ordered_at="not-a-date"), "ordered_at", None, ["ordered_at:invalid"]),
+    (_with(ordered_at="2026-08-16T10:00+02:30"), "ordered_at", datetime(2026, 8, 16, 7, 30), []),
+    (_with(ordered_at="2026-08-16 10:00:59.1234567-01:00"), "ordered_at", datetime(2026, 8, 16, 11, 0, 59, 123456), []),
+    (_with(ordered_at="2026-08-16T10:00:00.5Z"), "ordered_at", datetime(2026, 8, 16, 10, 0, 0, 500000), []),
+    (_with(ordered_at="2026-08-16T10:60Z"), "ordered_at", None, ["ordered_at:invalid"]),
+    (_with(ordered_at="0000-12-31T23:00:00-02:00"), "ordered_at", None, ["ordered_at:invalid"]),
+    (_with(amount=12.5), "amount", Decimal("12.50"), []),
+    (_with(amount=" 7.25 "), "amount", Decimal("7.25"), []),
+    (_with(amount="9999999999999999.99"), "amount", Decimal("9999999999999999.99"), []),
+    (_with(amount="99999999999999999"), "amount", None, ["amount:invalid"]),
     (_with(status=7, amount=-1), "status", None, ["status:invalid", "amount:negative"]),
 ]
 
@@ -84,6 +94,17 @@ def test_only_numbers_are_read_as_numbers(spark):
     assert re.search(f"THEN {reading}", plan) and not re.search(f", {reading}", plan)
 
 
+def test_typing_runs_in_methods_that_java_compiles(spark):
+    """Beyond 8000 bytes Java leaves a method to its interpreter, which is slow."""
+    pages.FeedWalk(spark.createDataFrame([], schemas.ORDER_PAGES))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_pages_are_parsed_once(spark):
+    plan = spark.createDataFrame([("{}",)], "body string").select(pages.page_data(F.col("body")).alias("data"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json(") == 2  # as sent, and with bare NaN as text if that fails
+
+
 def test_non_objects_are_one_reject(spark):
     rows = _typed(spark, ["5", "null", "[1,2]", '"order"'])
     for r in rows.values():
