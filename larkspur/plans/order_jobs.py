@@ -8,6 +8,7 @@ folder inside the cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -287,7 +288,7 @@ def order_backfill(
 def dead_letter_reload(
     spark: SparkSession,
     tables_dir: str,
-    corrections: DataFrame,
+    corrections: DataFrame | Callable[[DataFrame], DataFrame],
     run_ts: str = DEFAULT_RUN_TS,
     table: str | None = None,
     root: str | None = None,
@@ -295,8 +296,9 @@ def dead_letter_reload(
     """Load every landed day again with rejected records corrected; return the published order table.
 
     ``corrections`` (``feed_id, day, page, pos, record``) replace the records at their places, if those
-    were rejected, and feed days are gated anew.  Landed pages and earlier dead letters stay;
-    what is still rejected is appended to them.
+    were rejected, and feed days are gated anew.  A function instead gets the rejected records and returns
+    their corrections, so the feed is read once.  Landed pages and earlier dead letters stay; what is
+    still rejected is appended to them.
     """
     load = OrderLoad(_attempts(spark, tables_dir), _stored(spark, tables_dir, table), run_ts, corrections=corrections)
     return _run(load, spark, "dead-letter-reload", table, root)[1]

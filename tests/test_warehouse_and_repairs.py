@@ -12,7 +12,7 @@ import brute
 from larkspur import schemas
 from larkspur.operators import warehouse
 from larkspur.operators.forget import forget_in_body, forget_in_pages
-from larkspur.operators.pages import FeedWalk
+from larkspur.operators.pages import RECORD_KEY, FeedWalk
 from larkspur.operators.validate import split_valid, typed_orders, validation_counts
 from larkspur.plans import order_jobs
 from larkspur.plans.privacy import forget_customers
@@ -92,6 +92,12 @@ def test_corrected_records_get_in(spark, tmp_path):
         found = order_jobs.dead_letter_reload(spark, str(tmp_path), given)
         assert {r["order_id"]: r["status"] for r in found.collect()} == expected
 
+    def mend(rejected):
+        return rejected.filter("order_id = 3").select(*RECORD_KEY, F.lit(json.dumps(order(3, status="mended"))).alias("record"))
+
+    found = order_jobs.dead_letter_reload(spark, str(tmp_path), mend)
+    assert {r["order_id"]: r["status"] for r in found.collect()} == {3: "mended", 8: "new"}
+
 
 def test_a_load_of_nothing(spark, tmp_path):
     for table, schema in (("order_pages", schemas.ORDER_PAGES), ("staged_orders", schemas.ORDERS)):
