@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.llm import katz
 from larkspur.llm.katz import TRACE, discounts, score_texts
 
 RELIABLE = 5
@@ -73,3 +74,11 @@ def test_three_words_count(spark):
     for r in found:
         line = [None, *texts[r["doc_id"]].split(), None]
         assert r["score"] == pytest.approx(sum(math.log10(p(tuple(line[max(0, i - 2) : i + 1]))) for i in range(1, len(line))), abs=1e-6)
+
+
+def test_words_that_fill_several_parts(spark, monkeypatch):
+    """The scores are the same when frequent words are spread over parts and few words are known to all tasks."""
+    monkeypatch.setattr(katz, "PART_TOKENS", 20)
+    monkeypatch.setattr(katz, "HOT_WORDS", 3)
+    monkeypatch.setattr(katz, "HOT_PAIRS", 4)
+    test_three_words_count(spark)
